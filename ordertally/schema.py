@@ -131,6 +131,22 @@ METRIC_REQUESTS = T.StructType(
     ]
 )
 
+# Decoded order columns with their types.
+DECODED_ORDER = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("item_id", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("unit_price", T.LongType()),
+        T.StructField("event_time", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("amount", T.LongType()),
+    ]
+)
+
 # Stored tables by name, with the key that identifies one version of a row.
 TABLE_SCHEMAS = {
     "order_messages": TOPIC_RECORD,

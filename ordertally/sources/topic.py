@@ -38,7 +38,7 @@ class TopicSource:
         return self.bootstrap_servers is not None
 
 
-def _file_glob(path: str) -> str:
+def file_glob(path: str) -> str:
     # The file stream source needs a folder or a glob; a single file path
     # becomes a glob that matches only that file.
     if path.endswith(".parquet") and not any(c in path for c in "*?["):
@@ -126,6 +126,6 @@ def read_topic_stream(
     r = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = r.parquet(_file_glob(source.path))
+    df = r.parquet(file_glob(source.path))
     cond = _latest_filter(spark, source) if start == LATEST else _start_filter(start)
     return df if cond is None else df.where(cond)
