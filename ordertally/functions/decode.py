@@ -130,3 +130,47 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFr
         *ORDER_COLUMNS,
         F.when(~F.col("_utf8"), "encoding").otherwise(F.col("reason")).alias("reason"),
     )
+
+
+# Reference SQL (DuckDB) for the same decoding rules, used by the tests as an
+# independent check. ``{source}`` is a relation with a text column ``{text}``;
+# every column of the source is kept.
+DECODED_ORDERS_SQL = """
+SELECT *,
+  CASE WHEN NOT ok_json THEN 'json'
+       WHEN quantity IS NULL THEN 'quantity'
+       WHEN unit_price IS NULL THEN 'unit_price'
+       WHEN item_id IS NULL THEN 'item_id'
+       WHEN category IS NULL THEN 'category'
+       WHEN day IS NULL OR hour IS NULL THEN 'event_time' END AS reason
+FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(substr(event_time, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(substr(event_time, 1, 10), '%Y-%m-%d') AS DATE) END AS day,
+    CASE WHEN regexp_full_match(substr(event_time, 12, 2), '([01][0-9]|2[0-3])')
+         THEN CAST(substr(event_time, 12, 2) AS INTEGER) END AS hour,
+    quantity * unit_price AS amount
+  FROM (
+    SELECT src.*,
+      coalesce(try(json_valid({text}) AND json_type({text}) = 'OBJECT'), false) AS ok_json,
+      CASE WHEN try(json_type({text}, '$.quantity')) IN ('UBIGINT', 'BIGINT')
+           THEN try(CAST(json_extract({text}, '$.quantity') AS BIGINT)) END AS quantity,
+      CASE WHEN try(json_type({text}, '$.unit_price')) IN ('UBIGINT', 'BIGINT')
+           THEN try(CAST(json_extract({text}, '$.unit_price') AS BIGINT)) END AS unit_price,
+      CASE WHEN try(json_type({text}, '$.item_id')) = 'VARCHAR'
+           THEN json_extract_string({text}, '$.item_id') END AS item_id,
+      CASE WHEN try(json_type({text}, '$.category')) = 'VARCHAR'
+           THEN json_extract_string({text}, '$.category') END AS category,
+      CASE WHEN try(json_type({text}, '$.event_time')) = 'VARCHAR'
+           THEN json_extract_string({text}, '$.event_time') END AS event_time,
+      try(json_extract_string({text}, '$.order_id')) AS order_id,
+      try(json_extract_string({text}, '$.user_id')) AS user_id
+    FROM ({source}) AS src
+  )
+)
+"""
+
+
+def decoded_orders_sql(source: str, text: str) -> str:
+    """:data:`DECODED_ORDERS_SQL` over ``source`` with its text column ``text``."""
+    return DECODED_ORDERS_SQL.format(source=source, text=text)

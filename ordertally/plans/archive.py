@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.functions.decode import decoded_orders_sql
 from ordertally.operators import archive_reports, topk
 from ordertally.schema import KNOWN_CATEGORIES, ORDER_COLUMNS, ORDER_FIELDS
 from ordertally.session import new_work_dir
@@ -13,6 +14,53 @@ from ordertally.sources.archive import scan_archive as scan
 from ordertally.sources.tables import read_table
 
 
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+DECODED_ARCHIVE_SQL = decoded_orders_sql(
+    "SELECT dt AS folder_dt, hour AS folder_hour, file, line_no, line FROM archive_lines", "line"
+)
+VALID_LINES_SQL = f"SELECT * FROM ({DECODED_ARCHIVE_SQL}) WHERE reason IS NULL"
+
+SCAN_ARCHIVE_SQL = f"""
+SELECT folder_dt, folder_hour, file, line_no, order_id, user_id, item_id, category, quantity,
+       unit_price, event_time, day, hour, amount
+FROM ({VALID_LINES_SQL})
+"""
+
+ARCHIVE_DUPLICATE_LINES_SQL = f"""
+SELECT line, count(*) AS copies, count(DISTINCT (folder_dt, folder_hour, file)) AS files
+FROM ({VALID_LINES_SQL}) GROUP BY line HAVING count(*) > 1
+"""
+
+LATE_ARRIVAL_BY_DAY_SQL = f"""
+SELECT day, folder_dt, count(*) AS lines FROM ({VALID_LINES_SQL})
+WHERE folder_dt <> strftime(day, '%Y-%m-%d') GROUP BY day, folder_dt
+"""
+
+REPEATED_ORDER_IDS_SQL = f"""
+SELECT order_id, count(*) AS lines, count(DISTINCT line) AS distinct_texts
+FROM ({VALID_LINES_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+UNKNOWN_CATEGORY_REPORT_SQL = f"""
+SELECT category, count(*) AS lines, CAST(sum(amount) AS DOUBLE) AS revenue,
+       min(day) AS first_day, max(day) AS last_day
+FROM ({VALID_LINES_SQL}) WHERE category NOT IN ('meal', 'snack', 'drink') GROUP BY category
+"""
+
+ARCHIVE_PARTITION_INVENTORY_SQL = f"""
+SELECT folder_dt AS dt, folder_hour AS hour, count(DISTINCT file) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       count(DISTINCT day) FILTER (WHERE reason IS NULL) AS event_days
+FROM ({DECODED_ARCHIVE_SQL}) GROUP BY folder_dt, folder_hour
+"""
+
+TOP_ITEMS_HISTORY_SQL = f"""
+SELECT item_id, quantity, CAST(row_number() OVER (ORDER BY quantity DESC, item_id) AS INTEGER) AS rank
+FROM (SELECT item_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM ({VALID_LINES_SQL}) GROUP BY item_id)
+QUALIFY rank <= 20
+"""
+
+
 def archive_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "archive_lines", missing_ok=True)
 

@@ -19,6 +19,86 @@ from ordertally.sources.tables import read_table
 DEFAULT_DAY = dt.date(2024, 3, 20)
 
 
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+CURRENT_SPEED_COUNTERS_SQL = """
+SELECT metric, day, key, value, expires_at, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY metric, day, key ORDER BY batch_id DESC) AS rn
+  FROM speed_counters) WHERE rn = 1
+"""
+
+SPEED_FOR_DAY_SQL = f"""
+SELECT key, value FROM ({CURRENT_SPEED_COUNTERS_SQL})
+WHERE metric = 'quantity' AND day = DATE '2024-03-20'
+"""
+
+
+def _latest(table: str, dim: str) -> str:
+    return f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY day, {dim} ORDER BY updated_at DESC, run_id DESC) AS rn
+FROM {table}) WHERE rn = 1 AND day = DATE '2024-03-20'"""
+
+
+SERVE_REVENUE_BY_CATEGORY_SQL = f"""
+SELECT category, CAST(sum(revenue) AS DOUBLE) AS revenue FROM (
+  SELECT category, revenue FROM ({_latest("revenue_view", "category")})
+  UNION ALL SELECT key, CAST(value AS DOUBLE) FROM ({CURRENT_SPEED_COUNTERS_SQL})
+    WHERE metric = 'revenue' AND day = DATE '2024-03-20' AND key IN ('meal', 'snack', 'drink')
+  UNION ALL SELECT * FROM (VALUES ('meal', 0.0), ('snack', 0.0), ('drink', 0.0)) AS k(category, revenue)
+) GROUP BY category ORDER BY category
+"""
+
+MERGED_ITEM_QUANTITY_SQL = f"""
+SELECT item_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM (
+  SELECT item_id, quantity FROM ({_latest("item_view", "item_id")})
+  UNION ALL SELECT key, value FROM ({CURRENT_SPEED_COUNTERS_SQL})
+    WHERE metric = 'quantity' AND day = DATE '2024-03-20'
+) GROUP BY item_id
+"""
+
+SERVE_TOP_ITEMS_SQL = f"""
+SELECT item_id, quantity, CAST(row_number() OVER (ORDER BY quantity DESC, item_id) AS INTEGER) AS rank
+FROM ({MERGED_ITEM_QUANTITY_SQL}) QUALIFY rank <= 5 ORDER BY rank
+"""
+
+SERVE_ORDERS_PER_HOUR_SQL = f"""
+SELECT hour, lpad(CAST(hour AS VARCHAR), 2, '0') || ':00' AS label, CAST(sum(orders) AS BIGINT) AS orders FROM (
+  SELECT hour, orders FROM ({_latest("hour_view", "hour")}) WHERE hour BETWEEN 0 AND 23
+  UNION ALL SELECT CAST(key AS INTEGER), value FROM ({CURRENT_SPEED_COUNTERS_SQL})
+    WHERE metric = 'orders' AND day = DATE '2024-03-20' AND regexp_full_match(key, '([01][0-9]|2[0-3])')
+  UNION ALL SELECT CAST(range AS INTEGER), 0 FROM range(24)
+) GROUP BY hour ORDER BY hour
+"""
+
+VALIDATE_METRIC_REQUESTS_SQL = """
+SELECT request_id, status,
+  CASE WHEN status = 'ok' THEN d END AS day_value,
+  CASE WHEN status = 'ok' AND metric = 'top-items' THEN CAST(coalesce(item_limit, 5) AS INTEGER) END
+    AS item_limit_value
+FROM (
+  SELECT *, CASE WHEN metric NOT IN ('revenue-by-category', 'top-items', 'orders-per-hour') THEN 'metric'
+                 WHEN d IS NULL THEN 'day'
+                 WHEN metric = 'top-items' AND item_limit < 0 THEN 'limit'
+                 ELSE 'ok' END AS status
+  FROM (SELECT *, CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN CAST(try_strptime(day, '%Y-%m-%d') AS DATE) END AS d
+        FROM metric_requests))
+"""
+
+COUNTER_RESETS_SQL = """
+SELECT metric, day, key, count(*) AS lives, count(*) - 1 AS resets,
+       CAST(sum(end_value) - arg_max(end_value, end_batch) AS BIGINT) AS last_value_before_reset_sum
+FROM (SELECT metric, day, key, expires_at, arg_max(value, batch_id) AS end_value, max(batch_id) AS end_batch
+      FROM (SELECT DISTINCT * FROM speed_counters) GROUP BY ALL)
+GROUP BY metric, day, key HAVING count(*) >= 2
+"""
+
+REPLAYED_COUNTER_BATCHES_SQL = """
+SELECT batch_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM speed_counters GROUP BY ALL)
+GROUP BY batch_id HAVING max(n) > 1
+"""
+
+
 def _as_of(as_of):
     if as_of is None or isinstance(as_of, dt.datetime):
         return as_of

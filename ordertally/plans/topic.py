@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.clock import utc_date_text, utc_hour_text, utc_timestamp, whole_seconds
-from ordertally.functions.decode import decode_messages
+from ordertally.functions.decode import decode_messages, decoded_orders_sql
 from ordertally.operators.archive_reports import topic_archive_reconciliation
 from ordertally.operators.counters import counter_deltas as fan_out
 from ordertally.operators.counters import expiring_lives
@@ -18,6 +18,37 @@ from ordertally.sources.tables import read_table, table_path
 from ordertally.sources.topic import EARLIEST, TopicSource, read_topic
 
 
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+DECODED_MESSAGES_SQL = decoded_orders_sql(
+    "SELECT \"partition\", \"offset\", \"timestamp\", try(decode(value)) AS text FROM order_messages", "text"
+)
+
+DECODE_ORDER_MESSAGES_SQL = f"""
+SELECT "partition", "offset", order_id, user_id, item_id, category, quantity, unit_price, event_time,
+       day, hour, amount
+FROM ({DECODED_MESSAGES_SQL}) WHERE text IS NOT NULL AND reason IS NULL
+"""
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT "partition", "offset", CASE WHEN text IS NULL THEN 'encoding' ELSE reason END AS reason
+FROM ({DECODED_MESSAGES_SQL}) WHERE text IS NULL OR reason IS NOT NULL
+"""
+
+COUNTER_DELTAS_SQL = f"""
+SELECT "partition", "offset", 'revenue' AS metric, day, category AS key, amount AS delta
+FROM ({DECODE_ORDER_MESSAGES_SQL})
+UNION ALL SELECT "partition", "offset", 'quantity', day, item_id, quantity FROM ({DECODE_ORDER_MESSAGES_SQL})
+UNION ALL SELECT "partition", "offset", 'orders', day, lpad(CAST(hour AS VARCHAR), 2, '0'), 1
+FROM ({DECODE_ORDER_MESSAGES_SQL})
+"""
+
+INGEST_PARTITION_SQL = """
+SELECT "partition", "offset", strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS dt,
+       strftime(timezone('UTC', "timestamp"), '%H') AS hour
+FROM order_messages
+"""
+
+
 def topic_source(root: str) -> TopicSource:
     """The order topic kept as Parquet records under ``root``."""
     return TopicSource(path=table_path(root, "order_messages"))

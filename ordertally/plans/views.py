@@ -15,7 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.functions.decode import decode_text
+from ordertally.functions.decode import decode_text, decoded_orders_sql
 from ordertally.operators import aggregates, versions
 from ordertally.operators.aggregates import ALL_ROWS_SET
 from ordertally.schema import HOURS, ITEMS, REVENUE, VIEWS, ViewSpec
@@ -26,6 +26,66 @@ from ordertally.sources.tables import read_table
 
 DEFAULT_DAY = dt.date(2024, 3, 20)
 
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+VALID_ARCHIVE_ORDERS_SQL = (
+    "SELECT * FROM ("
+    + decoded_orders_sql("SELECT line FROM archive_lines", "line")
+    + ") WHERE reason IS NULL"
+)
+
+DAILY_REVENUE_BY_CATEGORY_SQL = f"""
+SELECT day, category, CAST(sum(amount) AS DOUBLE) AS revenue, count(order_id) AS orders
+FROM ({VALID_ARCHIVE_ORDERS_SQL}) GROUP BY day, category
+"""
+
+DAILY_ITEM_QUANTITY_SQL = f"""
+SELECT day, item_id, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM ({VALID_ARCHIVE_ORDERS_SQL}) GROUP BY day, item_id
+"""
+
+HOURLY_ORDER_COUNT_SQL = f"""
+SELECT day, hour, count(order_id) AS orders
+FROM ({VALID_ARCHIVE_ORDERS_SQL}) GROUP BY day, hour
+"""
+
+
+def latest_view_sql(table: str, dim: str) -> str:
+    """Reference SQL for the current version of every key of a view."""
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY day, {dim} ORDER BY updated_at DESC, run_id DESC) AS rn
+  FROM {table}) WHERE rn = 1
+"""
+
+
+LATEST_REVENUE_VIEW_SQL = latest_view_sql("revenue_view", "category")
+LATEST_ITEM_VIEW_SQL = latest_view_sql("item_view", "item_id")
+LATEST_HOUR_VIEW_SQL = latest_view_sql("hour_view", "hour")
+
+REVENUE_ROLLUP_FOR_DAY_SQL = f"""
+SELECT category, CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(sum(orders) AS BIGINT) AS orders
+FROM ({LATEST_REVENUE_VIEW_SQL}) WHERE day = DATE '2024-03-20' GROUP BY category
+"""
+
+ITEM_ROLLUP_FOR_DAY_SQL = f"""
+SELECT item_id, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM ({LATEST_ITEM_VIEW_SQL}) WHERE day = DATE '2024-03-20' GROUP BY item_id
+"""
+
+HOUR_ROLLUP_FOR_DAY_SQL = f"""
+SELECT hour, CAST(sum(orders) AS BIGINT) AS orders
+FROM ({LATEST_HOUR_VIEW_SQL}) WHERE day = DATE '2024-03-20' GROUP BY hour
+"""
+
+ROW_COUNT_AUDIT_SQL = """
+SELECT 'archive_lines' AS "table", count(*) AS rows FROM archive_lines
+UNION ALL SELECT 'order_messages', count(*) FROM order_messages
+UNION ALL SELECT 'revenue_view', count(*) FROM revenue_view
+UNION ALL SELECT 'item_view', count(*) FROM item_view
+UNION ALL SELECT 'hour_view', count(*) FROM hour_view
+UNION ALL SELECT 'speed_counters', count(*) FROM speed_counters
+"""
+
 
 def archive_orders(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders of the whole archive table (missing or empty archive: no rows)."""
