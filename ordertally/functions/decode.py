@@ -57,21 +57,24 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
     strings are JSON-unescaped and otherwise verbatim.
     """
     t = F.col(text)
-    parsed = df.select(
-        *keep,
-        t.alias("_order_text"),
-        F.try_parse_json(t).alias(_V),
-    )
     # The variant parser stops after the first value, so a second check that
     # the whole text is exactly one JSON value rejects trailing text.
-    is_object = (
-        F.col(_V).isNotNull()
-        & F.col("_order_text").rlike(r"^[ \t\r\n]*\{")
-        & F.coalesce(
-            F.json_array_length(F.concat(F.lit("["), F.col("_order_text"), F.lit("]"))) == 1,
-            F.lit(False),
-        )
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+    # The parse runs inside a one-row generator. Filters on the decoded
+    # fields (such as "reason is null") cannot be pushed below a generator,
+    # so every text is parsed exactly once instead of once per reference.
+    parsed = df.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.try_parse_json(t).alias(_V),
+                    (one_value & t.rlike(r"^[ \t\r\n]*\{")).alias("_one_object"),
+                )
+            )
+        ),
     )
+    is_object = F.col(_V).isNotNull() & F.col("_one_object")
     fields = parsed.select(
         *keep,
         is_object.alias("_is_object"),

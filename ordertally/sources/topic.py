@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.schema import ORDER_TOPIC, TOPIC_RECORD
+from ordertally.sources.tables import spread
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -100,7 +101,7 @@ def read_topic(spark: SparkSession, source: TopicSource, start=EARLIEST) -> Data
         for k, v in ending.items():
             r = r.option(k, v)
         return r.load().select("partition", "offset", "timestamp", "topic", "key", "value")
-    df = spark.read.schema(TOPIC_RECORD).parquet(source.path)
+    df = spread(spark.read.schema(TOPIC_RECORD).parquet(source.path))
     if start == LATEST:
         return df.where(F.lit(False))
     cond = _start_filter(start)

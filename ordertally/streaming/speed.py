@@ -88,17 +88,18 @@ def current_totals(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 RUNNING = {
-    # name: (key column of the order, value expression, value name)
-    "revenue": ("category", F.col("amount")),
-    "item_quantity": ("item_id", F.col("quantity")),
-    "hourly_orders": ("hour", F.lit(1)),
+    # name: (key column of the order, column summed; None counts orders)
+    "revenue": ("category", "amount"),
+    "item_quantity": ("item_id", "quantity"),
+    "hourly_orders": ("hour", None),
 }
 
 
 def running_aggregate(records: DataFrame, kind: str) -> DataFrame:
     """Running value per (day, key) of one metric: revenue, item quantity or hourly orders."""
-    key, value = RUNNING[kind]
-    return valid_orders(records).groupBy("day", key).agg(F.sum(value).cast("long").alias("value"))
+    key, summed = RUNNING[kind]
+    value = F.count(F.lit(1)) if summed is None else F.sum(summed)
+    return valid_orders(records).groupBy("day", key).agg(value.cast("long").alias("value"))
 
 
 def start_running(records, kind: str, table_path, checkpoint, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
