@@ -19,7 +19,7 @@ from ordertally.functions.decode import decode_text, decoded_orders_sql
 from ordertally.operators import aggregates, versions
 from ordertally.operators.aggregates import ALL_ROWS_SET
 from ordertally.schema import HOURS, ITEMS, REVENUE, VIEWS, ViewSpec
-from ordertally.session import new_work_dir, work_root
+from ordertally.session import materialize, new_work_dir, work_root
 from ordertally.sources.archive import scan_archive
 from ordertally.sources.store import TableStore
 from ordertally.sources.tables import read_table
@@ -179,7 +179,7 @@ def seeded_store(spark: SparkSession, root: str, tables=VIEWS) -> TableStore:
     store = TableStore(spark, new_work_dir(spark, "views"))
     for spec in tables:
         stored = read_table(spark, root, spec.table, missing_ok=True)
-        store.append(spec.table, stored, partition_by=("day",))
+        store.append(spec.table, stored)
     return store
 
 
@@ -210,7 +210,7 @@ def publish_view(store: TableStore, spec: ViewSpec, fresh: DataFrame, updated_at
     rows = stamp(fresh, spec, updated_at, run_id)
     if rows.isEmpty():
         return False
-    store.append(spec.table, rows, partition_by=("day",))
+    store.append(spec.table, rows.sortWithinPartitions(*spec.keys))
     return True
 
 
@@ -219,7 +219,9 @@ def compact_view(store: TableStore, spec: ViewSpec) -> DataFrame:
     current = versions.latest_version(store.read(spec.table, spec.schema), spec.keys).select(
         *spec.schema.fieldNames()
     )
-    store.replace(spec.table, current.repartition("day").sortWithinPartitions(*spec.keys), partition_by=("day",))
+    # Views stay small at any scale (days x catalogue), so they are stored as
+    # a few files clustered by day; Parquet statistics then skip other days.
+    store.replace(spec.table, current.repartitionByRange("day").sortWithinPartitions(*spec.keys))
     return store.read(spec.table, spec.schema)
 
 
@@ -227,7 +229,7 @@ def _publish_one(spark: SparkSession, root: str, spec: ViewSpec) -> DataFrame:
     store = seeded_store(spark, root, [spec])
     stored = store.read(spec.table, spec.schema)
     updated_at, run_id = next_version(spark, [stored])
-    fresh = _fresh(spec, archive_orders(spark, root)).checkpoint()
+    fresh = materialize(_fresh(spec, archive_orders(spark, root)), f"fresh-{spec.table}")
     publish_view(store, spec, fresh, updated_at, run_id)
     return versions.latest_version(store.read(spec.table, spec.schema), spec.keys).select(*spec.schema.fieldNames())
 
@@ -265,8 +267,8 @@ def recompute_into(store: TableStore, lines: DataFrame) -> DataFrame:
     """Rebuild the three views from ``lines`` in one scan, publish, compact and audit.
 
     The archive is decoded once; one grouping-sets aggregation yields the
-    three views plus the line count, and that small result is checkpointed
-    so the three publishes do not read the archive again.
+    three views plus the line count, and that small result is written once
+    to the working folder so the three publishes do not read the archive again.
     """
     spark = lines.sparkSession
     work_root(spark)
@@ -289,8 +291,8 @@ def recompute_into(store: TableStore, lines: DataFrame) -> DataFrame:
             F.grouping_id().alias("gid"),
         )
         .where((F.col("gid") == ALL_ROWS_SET) | (F.col("valid_rows") > 0))
-        .checkpoint()
     )
+    combined = materialize(combined, "recomputed-views")
     lines_read = combined.where(F.col("gid") == ALL_ROWS_SET).select("all_rows").first()
     n_lines = lines_read["all_rows"] if lines_read else 0
     revenue, items, hours = aggregates.split_batch_views(combined)

@@ -49,6 +49,19 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the shared working folder and read it back.
+
+    This cuts the lineage of a small intermediate result that several later
+    steps use, so its (expensive) inputs are computed exactly once and a lost
+    executor never forces a recompute from the raw data.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under :func:`work_root` for one run of ``name``."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
