@@ -130,3 +130,30 @@ def read_topic_stream(
     df = r.parquet(file_glob(source.path))
     cond = _latest_filter(spark, source) if start == LATEST else _start_filter(start)
     return df if cond is None else df.where(cond)
+
+
+def publish_messages(messages: DataFrame, sink: TopicSource, checkpoint: str | None = None):
+    """Write (key, value) messages to the topic: Kafka, or JSON-lines text files offline.
+
+    Accepts a batch frame (written once) or a streaming frame (started with
+    ``checkpoint``; the returned query keeps publishing as rows arrive).
+    """
+    if sink.is_kafka:
+        body = messages.select("key", F.col("value").cast("binary").alias("value"))
+        if messages.isStreaming:
+            return (
+                body.writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", sink.bootstrap_servers)
+                .option("topic", sink.topic)
+                .option("checkpointLocation", checkpoint)
+                .start()
+            )
+        body.write.format("kafka").option("kafka.bootstrap.servers", sink.bootstrap_servers).option(
+            "topic", sink.topic
+        ).save()
+        return None
+    text = messages.select(F.col("value").cast("string").alias("value"))
+    if messages.isStreaming:
+        return text.writeStream.format("text").option("checkpointLocation", checkpoint).start(sink.path)
+    text.write.mode("append").text(sink.path)
+    return None

@@ -86,3 +86,17 @@ def test_missing_and_empty_archive(spark):
     )
     audit = {r["table"]: r["rows"] for r in views.recompute_batch_views(spark, empty_root).collect()}
     assert audit == {"archive_lines": 0, "revenue_view": 0, "item_view": 0, "hour_view": 0}
+
+
+def test_published_messages_decode_back(spark, sf001, tmp_path):
+    from ordertally.functions.decode import decode_text
+    from ordertally.plans.archive import publish_order_stream, scan_archive
+    from ordertally.sources.topic import TopicSource, publish_messages
+
+    out = str(tmp_path / "topic")
+    publish_messages(publish_order_stream(spark, sf001), TopicSource(path=out))
+    back = decode_text(spark.read.text(out), "value", []).where("reason is null")
+    cols = ["order_id", "user_id", "item_id", "category", "quantity", "unit_price", "event_time"]
+    original = scan_archive(spark, sf001).select(*cols)
+    assert back.select(*cols).exceptAll(original).count() == 0
+    assert original.exceptAll(back.select(*cols)).count() == 0
