@@ -24,9 +24,9 @@ def data_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    existing = os.environ.get("SPARK_CHECKPOINT_DIR")
-    conf["spark.checkpoint.dir"] = existing or tempfile.mkdtemp(prefix="ordertally-tests-")
     session = build_session("ordertally-tests", master="local[8]", conf=conf)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ordertally-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
