@@ -50,9 +50,12 @@ def current_counters(counters: DataFrame, as_of: dt.datetime | Column | None = N
     With ``as_of``, counters whose chosen row has ``expires_at`` at or before
     it are left out; an older batch row never stands in for an ended one.
     """
+    # One max_by per fixed-width column keeps this a hash aggregate.
     latest = counters.groupBy(*COUNTER_KEY).agg(
-        F.max_by(F.struct("value", "expires_at", "batch_id"), F.col("batch_id")).alias("_r")
-    ).select(*COUNTER_KEY, "_r.value", "_r.expires_at", "_r.batch_id")
+        F.max_by("value", "batch_id").alias("value"),
+        F.max_by("expires_at", "batch_id").alias("expires_at"),
+        F.max("batch_id").alias("batch_id"),
+    )
     if as_of is not None:
         cut = as_of if isinstance(as_of, Column) else F.lit(as_of)
         latest = latest.where(F.col("expires_at") > cut)

@@ -17,19 +17,31 @@ from pyspark.sql import functions as F
 from ordertally.schema import ViewSpec
 
 
+# Run ids are packed into the low 24 bits of the version ordering.
+RUN_ID_RANGE = 1 << 24
+
+
+def version_order(updated_at: str = "updated_at", run_id: str = "run_id"):
+    """One long that orders versions like (updated_at, run_id).
+
+    ``updated_at`` has whole-second resolution and takes the high 39 bits
+    (enough for any date in the next ten thousand years); ``run_id``, below
+    2**24, the low ones. A single fixed-width ordering keeps the
+    newest-version pick in a hash aggregate instead of a sort aggregate.
+    """
+    return F.unix_seconds(F.col(updated_at)).cast("long") * F.lit(RUN_ID_RANGE) + F.col(run_id)
+
+
 def latest_version(view: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``updated_at``, then ``run_id``.
 
-    Rows stored twice are the same version and give one row.
+    Rows stored twice are the same version and give one row. Each value
+    column is picked with ``max_by`` on the same ordering, so all of them
+    come from the newest row.
     """
     others = [c for c in view.columns if c not in keys]
-    picked = view.groupBy(*keys).agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in others]),
-            F.struct(F.col("updated_at"), F.col("run_id")),
-        ).alias("_row")
-    )
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
+    ordered = view.withColumn("_version", version_order())
+    return ordered.groupBy(*keys).agg(*[F.max_by(c, "_version").alias(c) for c in others])
 
 
 def view_rollup(view: DataFrame, spec: ViewSpec, day: dt.date) -> DataFrame:
