@@ -76,10 +76,12 @@ def schedule(spark: SparkSession, targets: list[float], slots: int = SLOTS) -> D
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target (of its source) and times it is taken.
 
-    ``docs`` needs the columns doc_id, text and source.
+    ``docs`` needs the columns doc_id, text and source; a column ``row`` is passed on.
     """
     spark = docs.sparkSession
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("doc_id", F.lit(3)).alias("shuffle")), "source-sizes")
+    row = ["row"] if "row" in docs.columns else []
+    rows = docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("doc_id", F.lit(3)).alias("shuffle"), *row)
+    sized = materialize(rows.drop("row"), "source-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()  # a row for each source
     sizes = {r.source: r["size"] for r in totals}
     targets = source_targets(sizes, weights, share, repeats)
@@ -97,15 +99,21 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         .groupBy("source_no", (F.col("rank") % F.col("blocks")).alias("block"))
         .agg(F.count("*").alias("times"))
     )
-    placed = with_running_total(sized, "source", F.col("shuffle"), F.col("size"), ["doc_id", "size"], sum(r["rows"] for r in totals), "start")
+    placed = with_running_total(rows if row else sized, "source", F.col("shuffle"), F.col("size"), ["doc_id", "size"], sum(r["rows"] for r in totals), "start")
     located = placed.join(F.broadcast(sources), placed.source.eqNullSafe(sources.source)).select(
-        "doc_id", placed.source, "size", "source_size", "target", "source_no", F.least(F.floor(F.col("start") / words), F.col("blocks") - 1).alias("block")
+        "doc_id", placed.source, "size", "source_size", "target", "source_no", F.least(F.floor(F.col("start") / words), F.col("blocks") - 1).alias("block"), *row
     )
     return located.join(taken, ["source_no", "block"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("times", F.lit(0)).alias("times")
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("times", F.lit(0)).alias("times"), *row
     )
 
 
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as many times as it is taken."""
+    packed = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    return mix_sources(packed, weights, share, repeats).withColumn("time", F.explode(F.array_repeat(F.lit(1), F.col("times").cast("int")))).select("row.*")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes, repeats counted."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

@@ -280,6 +280,15 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int =
     )
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near duplicates: of each group the document with the smallest doc_id stays.
+
+    Rows that repeat a doc_id stay or go together; rows without one stay.
+    """
+    spare = near_duplicate_components(docs, shingle, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by 4-word shingles; ``kept`` marks the one document to keep of each."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

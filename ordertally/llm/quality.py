@@ -203,6 +203,19 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     return _inputs(docs).mapInArrow(run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns."""
+    n_chars = F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.length("text")
+    packed = docs.select(F.col("text"), n_chars.alias("n_chars"), F.struct(*docs.columns).alias("row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            scores = model.score(text_features(batch.column("text"), batch.column("n_chars")))
+            yield batch.select(["row"]).filter(pa.array(scores >= threshold))
+
+    return packed.mapInArrow(run, packed.select("row").schema).select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the labels is held out of the training."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

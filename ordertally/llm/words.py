@@ -87,8 +87,13 @@ class Words:
         return [self.data[a:b].tobytes() for a, b in zip(self.starts[i:j].tolist(), self.ends[i:j].tolist(), strict=True)]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of a string column; ``lower`` turns A-Z into a-z first."""
+#: For words without punctuation: letters and digits, and all bytes of characters beyond ASCII.
+PLAIN = np.zeros(256, dtype=bool)
+PLAIN[48:58] = PLAIN[65:91] = PLAIN[97:123] = PLAIN[128:] = True
+
+
+def split_words(texts: pa.Array, lower: bool = False, made_of: np.ndarray = _IS_WORD) -> Words:
+    """The words of a string column; ``lower`` turns A-Z into a-z first, ``made_of`` marks the bytes of words."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
         texts = texts.fill_null(b"")
@@ -100,7 +105,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         raw = _LOWER[raw]
     inside = np.zeros(len(raw) + 1, dtype=bool)
-    inside[:-1] = _IS_WORD[raw]
+    inside[:-1] = made_of[raw]
     before = np.zeros(len(raw) + 1, dtype=bool)
     before[1:] = inside[:-1]
     before[bounds] = False  # no word crosses from one text into the next
