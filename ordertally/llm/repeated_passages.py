@@ -159,25 +159,39 @@ def _send_passages(size: int):
 _PASSAGES = pa.schema([("shard", pa.int64()), ("doc_id", pa.int64()), ("passage", pa.binary())])
 
 
-def compile_automaton(passages: pa.Array, ids: np.ndarray, size: int) -> tuple[ahocorasick.Automaton, np.ndarray, np.ndarray]:
-    """An automaton of all windows of some passages (at least one), the word hashes it knows, and the documents its matches name.
+class PassageAutomaton:
+    """All windows of some passages (at least one), each with the smallest document that has it.
 
-    It reads words as numbers: one plus a word's place among the known hashes,
-    0 for all other words. A match gives a place in the last array, where the
-    smallest document with that window stands.
+    The automaton reads a word as two characters, so that no node has more than
+    about the square root of the vocabulary as children, which it searches one
+    by one. First and second characters differ, so matches begin with a word.
     """
-    words = split_words(passages)
-    hashes = words.hashes()
-    windows, at = _windows(words, size)
-    owners = ids[words.doc[at]]
-    first = _first_of_each(windows, owners)
-    known, number = np.unique(hashes, return_inverse=True)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    numbers = (number + 1).tolist()
-    for begin, place in zip(at[first].tolist(), first.tolist(), strict=True):
-        automaton.add_word(tuple(numbers[begin : begin + size]), place)
-    automaton.make_automaton()
-    return automaton, known, owners
+
+    def __init__(self, passages: pa.Array, ids: np.ndarray, size: int):
+        words = split_words(passages)
+        hashes = words.hashes()
+        windows, at = _windows(words, size)
+        self.owners = ids[words.doc[at]]
+        first = _first_of_each(windows, self.owners)
+        self.known = np.unique(hashes)
+        self.base = int(len(self.known) ** 0.5) + 1
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        spelled = self.spell(hashes)
+        for begin, place in zip((2 * at[first]).tolist(), first.tolist(), strict=True):
+            self.automaton.add_word(spelled[begin : begin + 2 * size], place)
+        self.automaton.make_automaton()
+
+    def spell(self, hashes: np.ndarray) -> str:
+        """Two characters for each word; two null characters for words that no passage has."""
+        place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        pair = np.stack([place // self.base + self.base + 1, place % self.base + 1], axis=1)
+        pair[self.known[place] != hashes] = 0
+        return pair.astype("<u4").tobytes().decode("utf-32-le")
+
+    def matches(self, spelled: str) -> tuple[np.ndarray, np.ndarray]:
+        """For every known window in a document: the place of its last word, and its smallest document."""
+        found = np.array(list(self.automaton.iter(spelled)), dtype=np.int64).reshape(-1, 2)
+        return found[:, 0] // 2, self.owners[found[:, 1]]
 
 
 def _remove(size: int):
@@ -190,17 +204,14 @@ def _remove(size: int):
         ids = docs.column("doc_id").to_numpy()
         removed = np.zeros(len(words.starts) + 1, dtype=np.int32)
         if passages.num_rows:
-            automaton, known, owners = compile_automaton(_column(passages, "passage"), passages.column("doc_id").to_numpy(), size)
-            hashes = words.hashes()
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            numbers = np.where(known[place] == hashes, place + 1, 0)
+            automaton = PassageAutomaton(_column(passages, "passage"), passages.column("doc_id").to_numpy(), size)
+            spelled = automaton.spell(words.hashes())
             for row, (i, j) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
-                if j - i < size:
-                    continue
-                hits = np.array(list(automaton.iter(tuple(numbers[i:j].tolist()))), dtype=np.int64).reshape(-1, 2)
-                ends = i + hits[owners[hits[:, 1]] < ids[row], 0]
-                removed[ends - size + 1] += 1
-                removed[ends + 1] -= 1
+                if j - i >= size:
+                    last, owner = automaton.matches(spelled[2 * i : 2 * j])
+                    ends = i + last[owner < ids[row]]
+                    removed[ends - size + 1] += 1
+                    removed[ends + 1] -= 1
         gone = np.cumsum(removed[:-1]) > 0
         total = np.r_[0, np.cumsum(gone)][words.first]
         kept = []
