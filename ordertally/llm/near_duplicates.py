@@ -5,8 +5,8 @@ Documents are compared by their sets of word shingles; two are linked when
 one class and go on as one row, so a mass of exact copies costs nothing.
 Classes that share a band of their signatures are candidates. Inside a band's
 bucket a spanning forest by estimated similarity is verified first; what that
-leaves unconnected is then compared pair by pair, so a dense group of n copies
-costs n verifications and no link is lost. Every link is confirmed on the full
+leaves unconnected is then compared within the bucket, so a dense group of n
+copies costs about n verifications and no link is lost. Every link is confirmed on the full
 sets. With 30 bands of 5 slots a pair of similarity 0.8 is missed as a
 candidate with probability 7e-6.
 
@@ -158,8 +158,8 @@ def _spanning_pairs(percent: int):
     return run
 
 
-def _crossing_pairs(percent: int):
-    """All likely pairs between different components within each pair of blocks."""
+def _crossing_links(percent: int):
+    """Confirmed links between different components within each pair of blocks, from the full sets."""
     least = percent / 100 - MARGIN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +167,7 @@ def _crossing_pairs(percent: int):
             ids, component = group.column("id").to_numpy(), group.column("component").to_numpy()
             sizes, block = group.column("n_shingles").to_numpy(), group.column("block").to_numpy()
             sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in group.column("shingles").to_pylist()]
             low, high = block == group.column("low")[0].as_py(), block == group.column("high")[0].as_py()
             names, members = np.unique(component, return_counts=True)
             small = component != names[members.argmax()]  # every crossing pair has an end outside the largest component
@@ -174,10 +175,14 @@ def _crossing_pairs(percent: int):
             for i in np.flatnonzero(small).tolist():
                 other = (high if low[i] else low) | (high if high[i] else low)
                 other &= (component != component[i]) & (~small | (ids > ids[i]))
-                near = _likeness(sketch[i], sizes[i], sketch[other], sizes[other], percent)
-                hits = ids[other][near >= least]
-                if len(hits):
-                    found.append(np.stack([np.full(len(hits), ids[i]), hits], axis=1))
+                at = np.flatnonzero(other)
+                at = at[_likeness(sketch[i], sizes[i], sketch[at], sizes[at], percent) >= least]
+                if len(at):
+                    theirs = np.concatenate([sets[j] for j in at.tolist()])
+                    place = np.minimum(np.searchsorted(sets[i], theirs), len(sets[i]) - 1)
+                    both = np.add.reduceat((sets[i][place] == theirs).astype(np.int64), np.r_[0, np.cumsum(sizes[at])[:-1]])
+                    linked = at[100 * both >= percent * (sizes[i] + sizes[at] - both)]
+                    found.append(np.stack([np.full(len(linked), ids[i]), ids[linked]], axis=1))
             if found:
                 yield _pairs(found)
 
@@ -242,31 +247,28 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int =
         "candidates",
     )
     involved = candidates.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(
-        texts.join(involved, "doc_id", "left_semi").mapInArrow(_with_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]),
+    sets = materialize(  # the documents involved have no bound, so they are never broadcast
+        texts.join(involved.hint("merge"), "doc_id", "left_semi").mapInArrow(_with_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]),
         "shingle-sets",
     )
 
-    tried = materialize(
-        candidates.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(_spanning_pairs(percent), "a long, b long").distinct(),
-        "likely-pairs",
-    )
-    links = materialize(_confirm(tried, sets, percent), "links")
+    likely = candidates.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(_spanning_pairs(percent), "a long, b long").distinct()
+    links = materialize(_confirm(likely, sets, percent), "links")
     first = materialize(connected_components(links), "first-components")
 
     placed = candidates.join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    crossing = (
+    more = materialize(
         placed.join(mixed, "key")
+        .join(sets, "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
-        .mapInArrow(_crossing_pairs(percent), "a long, b long")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+        .mapInArrow(_crossing_links(percent), "a long, b long")
+        .distinct(),
+        "more-links",
     )
-    more = materialize(_confirm(crossing, sets, percent), "more-links")
     grouped = materialize(connected_components(links.union(more)), "components-of-classes")
 
     named = materialize(
