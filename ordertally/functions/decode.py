@@ -44,8 +44,8 @@ def event_hour(event_time: Column) -> Column:
 
 
 def order_amount(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times unit price, as an exact integer."""
-    return quantity * unit_price
+    """Quantity times unit price, as an exact integer; null when that doesn't fit a long."""
+    return F.try_multiply(quantity, unit_price)
 
 
 def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
@@ -57,9 +57,11 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
     strings are JSON-unescaped and otherwise verbatim.
     """
     t = F.col(text)
-    # The variant parser stops after the first value, so a second check that
-    # the whole text is exactly one JSON value rejects trailing text.
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+    # The variant parser stops after the first value. So the text is parsed as
+    # the first element of an array whose second is the text's own hash; any
+    # trailing text would take the hash from its place.
+    mark = F.xxhash64(t).cast("string")
+    wrapped = F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]'))
     # The parse runs inside a one-row generator. Filters on the decoded
     # fields (such as "reason is null") cannot be pushed below a generator,
     # so every text is parsed exactly once instead of once per reference.
@@ -68,23 +70,24 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
         F.inline(
             F.array(
                 F.struct(
-                    F.try_parse_json(t).alias(_V),
-                    (one_value & t.rlike(r"^[ \t\r\n]*\{")).alias("_one_object"),
+                    F.try_parse_json(wrapped).alias(_V),
+                    mark.alias("_mark"),
+                    t.rlike(r"^[ \t\r\n]*\{").alias("_object"),
                 )
             )
         ),
     )
-    is_object = F.col(_V).isNotNull() & F.col("_one_object")
+    is_object = F.coalesce(F.col("_object") & (F.try_variant_get(F.col(_V), "$[1]", "string") == F.col("_mark")), F.lit(False))
     fields = parsed.select(
         *keep,
         is_object.alias("_is_object"),
-        F.try_variant_get(F.col(_V), "$.order_id", "string").alias("order_id"),
-        F.try_variant_get(F.col(_V), "$.user_id", "string").alias("user_id"),
-        _typed("$.item_id", "STRING", "string").alias("item_id"),
-        _typed("$.category", "STRING", "string").alias("category"),
-        _typed("$.quantity", "BIGINT", "bigint").alias("quantity"),
-        _typed("$.unit_price", "BIGINT", "bigint").alias("unit_price"),
-        _typed("$.event_time", "STRING", "string").alias("event_time"),
+        F.try_variant_get(F.col(_V), "$[0].order_id", "string").alias("order_id"),
+        F.try_variant_get(F.col(_V), "$[0].user_id", "string").alias("user_id"),
+        _typed("$[0].item_id", "STRING", "string").alias("item_id"),
+        _typed("$[0].category", "STRING", "string").alias("category"),
+        _typed("$[0].quantity", "BIGINT", "bigint").alias("quantity"),
+        _typed("$[0].unit_price", "BIGINT", "bigint").alias("unit_price"),
+        _typed("$[0].event_time", "STRING", "string").alias("event_time"),
     )
     with_time = fields.select(
         "*",
@@ -95,6 +98,7 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
         F.when(~F.col("_is_object"), "json")
         .when(F.col("quantity").isNull(), "quantity")
         .when(F.col("unit_price").isNull(), "unit_price")
+        .when(order_amount(F.col("quantity"), F.col("unit_price")).isNull(), "quantity")
         .when(F.col("item_id").isNull(), "item_id")
         .when(F.col("category").isNull(), "category")
         .when(F.col("day").isNull() | F.col("hour").isNull(), "event_time")

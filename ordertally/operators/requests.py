@@ -66,7 +66,7 @@ def answer_requests(
     )
     days = ok.select("day").distinct()
 
-    revenue = revenue_by_category_all_days(revenue_view, counters, known).join(days, "day", "left_semi")
+    revenue = revenue_by_category_all_days(revenue_view, counters, known, also_days=days).join(days, "day", "left_semi")
     revenue_rows = revenue.select(
         "day",
         F.lit(METRIC_REVENUE).alias("metric"),
@@ -74,7 +74,7 @@ def answer_requests(
         F.col("category").alias("label"),
         F.col("revenue").cast("double").alias("value"),
     )
-    hours = orders_per_hour_all_days(hour_view, counters).join(days, "day", "left_semi")
+    hours = orders_per_hour_all_days(hour_view, counters, also_days=days).join(days, "day", "left_semi")
     hour_rows = hours.select(
         "day",
         F.lit(METRIC_ORDERS_PER_HOUR).alias("metric"),
@@ -87,8 +87,10 @@ def answer_requests(
         "request_id", "position", "label", "value"
     )
 
-    items = ranked_items_every_day(item_view, counters).join(days, "day", "left_semi")
     item_requests = ok.where(F.col("metric") == METRIC_TOP_ITEMS)
+    # No request of a day reaches below the largest limit asked for that day.
+    deepest = item_requests.groupBy("day").agg(F.max("item_limit_value").alias("_deepest"))
+    items = ranked_items_every_day(item_view, counters).join(deepest, "day").where(F.col("rank") <= F.col("_deepest"))
     item_answers = item_requests.join(
         items.select("day", F.col("rank").alias("position"), F.col("item_id").alias("label"), F.col("quantity").cast("double").alias("value")),
         "day",

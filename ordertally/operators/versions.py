@@ -10,6 +10,7 @@ which aggregates map-side instead of sorting every key's history.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +18,18 @@ from pyspark.sql import functions as F
 from ordertally.schema import ViewSpec
 
 
-# Run ids are packed into the low 24 bits of the version ordering.
-RUN_ID_RANGE = 1 << 24
+# Above every run id.
+RUN_ID_RANGE = decimal.Decimal(1 << 63)
 
 
 def version_order(updated_at: str = "updated_at", run_id: str = "run_id"):
-    """One long that orders versions like (updated_at, run_id).
+    """One number that orders versions like (updated_at, run_id), to the microsecond and for any run id.
 
-    ``updated_at`` has whole-second resolution and takes the high 39 bits
-    (enough for any date in the next ten thousand years); ``run_id``, below
-    2**24, the low ones. A single fixed-width ordering keeps the
-    newest-version pick in a hash aggregate instead of a sort aggregate.
+    A single fixed-width ordering keeps the newest-version pick in a hash
+    aggregate instead of a sort aggregate.
     """
-    return F.unix_seconds(F.col(updated_at)).cast("long") * F.lit(RUN_ID_RANGE) + F.col(run_id)
+    micros = F.unix_micros(F.col(updated_at)).cast("decimal(18,0)")
+    return (micros * F.lit(RUN_ID_RANGE) + F.col(run_id).cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def latest_version(view: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:

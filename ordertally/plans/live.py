@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertally.plans.topic import topic_source
-from ordertally.schema import COUNTER_TTL_SECONDS, DECODED_ORDER, ORDER_COLUMNS, SPEED_COUNTERS
+from ordertally.schema import COUNTER_TTL_SECONDS, DECODED_ORDER, ORDER_COLUMNS
 from ordertally.session import new_work_dir
 from ordertally.sources.archive import read_archive_folder
 from ordertally.sources.tables import table_path
 from ordertally.sources.topic import read_topic_stream
 from ordertally.streaming import archiver, expiring, speed, validation
 from ordertally.streaming.sinks import latest_per_key, read_batches
-from ordertally.streaming.speed import AVAILABLE_NOW, running_totals_query
+from ordertally.streaming.speed import AVAILABLE_NOW
 
 
 def _run(query) -> None:
@@ -98,12 +98,9 @@ def speed_layer_expiring_counters(
 ) -> DataFrame:
     """Expiring counters after the whole topic: each counter's last life, ended or not."""
     work = new_work_dir(spark, "expiring")
-    table = f"{work}/speed_counters"
-    orders = speed.valid_orders(_topic_stream(spark, root, **options))
-    counters = expiring.expiring_counters(orders, ttl_seconds)
-    _run(running_totals_query(counters, ["metric", "day", "key"], table, f"{work}/checkpoint", AVAILABLE_NOW))
-    rows = read_batches(spark, table, SPEED_COUNTERS)
-    return latest_per_key(rows, ["metric", "day", "key"], ["value", "expires_at"])
+    table = f"{work}/speed_arrivals"
+    _run(expiring.start_expiring_counters(_topic_stream(spark, root, **options), table, f"{work}/checkpoint"))
+    return expiring.read_expiring_counters(spark, table, ttl_seconds)
 
 
 def incremental_revenue_from_archive(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -13,24 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertally.schema import TABLE_SCHEMAS
 
 
-# Raw inputs whose rows are parsed in the jobs; spreading them pays off when
-# a small input arrives in fewer splits than there are task slots.
-PARSED_INPUTS = ("archive_lines", "order_messages")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all task slots when it has fewer input splits than slots.
-
-    Large inputs already come in many more splits than slots and are left
-    alone, so no shuffle is added at scale; a small file with a few row
-    groups would otherwise keep most cores idle while its text is parsed.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -44,19 +26,8 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        df = reader.parquet(table_path(root, name))
+        return reader.parquet(table_path(root, name))
     except AnalysisException as err:
         if missing_ok and schema is not None and "PATH_NOT_FOUND" in str(err.getCondition() or err):
             return spark.createDataFrame([], schema)
         raise
-    return spread(df) if name in PARSED_INPUTS else df
-
-
-def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet dataset with ``schema``, or an empty frame when it does not exist."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or err):
-            return spark.createDataFrame([], schema)
-        raise

@@ -1,93 +1,43 @@
 """Expiring live counters: a counter ends ``ttl`` seconds after its first write.
 
-Later writes add to a life without extending it; the first write at or
-after the end starts a new life from zero. This is neither a session window
-(which would extend) nor a tumbling window (aligned to the epoch), so each
-counter keeps ``(life_start, life_end, value)`` in Spark's state store and
-folds its increments in arrival order with ``applyInPandasWithState``.
-
-Arrival is the broker timestamp in whole seconds. A watermark on it lets
-Spark time out and free the state of a counter once its life has ended;
-the watermark is on arrival time, not event time, so no late *event* is
-dropped.
+Later writes add to a life without extending it; the first write at or after
+the end starts a new life from zero. Lives depend on the order of arrival, and
+topic partitions may be read far apart. So each micro-batch only sums its
+increments per counter and arrival second and stores the sums by batch id;
+whoever reads the counters folds the seconds in order. The result depends
+neither on where micro-batches end nor on which partition lags, and a batch
+that runs again replaces its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.functions.clock import whole_seconds
-from ordertally.operators.counters import counter_deltas
+from ordertally.operators.counters import counter_deltas, expiring_lives
 from ordertally.schema import COUNTER_TTL_SECONDS
+from ordertally.streaming.sinks import read_batches, write_batch
+from ordertally.streaming.speed import AVAILABLE_NOW, Trigger, valid_orders
 
-STATE_SCHEMA = "life_start long, life_end long, value long"
-OUTPUT_SCHEMA = "metric string, day date, key string, value long, expires_at timestamp"
-
-
-def fold_lives(state: tuple | None, arrivals, deltas, ttl: int):
-    """Fold sorted (arrival second, delta) pairs into a counter's current life.
-
-    Returns the new (life_start, life_end, value). An increment that arrived
-    before the current life started belongs to an earlier, ended life and
-    does not change the current one.
-    """
-    start, end, value = state if state is not None else (None, None, 0)
-    for s, d in zip(arrivals, deltas):
-        if end is None or s >= end:
-            start, end, value = s, s + ttl, d
-        elif s >= start:
-            value += d
-    return start, end, value
+ARRIVALS = "metric string, day date, key string, arrival_s long, delta long"
 
 
-def _update(ttl: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        metric, day, counter_key = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames).groupby("arrival_s", sort=True)["delta"].sum()
-        current = state.get if state.exists else None
-        start, end, value = fold_lives(current, pdf.index.tolist(), pdf.tolist(), ttl)
-        state.update((start, end, value))
-        # Free the state once the watermark (arrival time) passes the life's end.
-        state.setTimeoutTimestamp(int(end) * 1000)
-        yield pd.DataFrame(
-            {
-                "metric": [metric],
-                "day": [day],
-                "key": [counter_key],
-                "value": [int(value)],
-                "expires_at": [pd.Timestamp(int(end), unit="s", tz="UTC")],
-            }
-        )
+def start_expiring_counters(records: DataFrame, table_path: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    """Store the increments of a topic stream, summed per counter and arrival second."""
 
-    return update
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("metric", "day", "key", "arrival_s").agg(F.sum("delta").cast("long").alias("delta"))
+        write_batch(sums, table_path, batch_id)
 
+    orders = valid_orders(records).withColumn("arrival_s", whole_seconds(F.col("timestamp")))
+    deltas = counter_deltas(orders, keep=("arrival_s",))
+    return trigger.apply(deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)).start()
 
-def expiring_counters(
-    orders: DataFrame, ttl_seconds: int = COUNTER_TTL_SECONDS, watermark: str = "10 minutes"
-) -> DataFrame:
-    """Streaming expiring counters from a stream of decoded orders with a ``timestamp`` column.
 
-    Emits, per micro-batch, every counter it touched with its current life.
-    """
-    with_arrival = orders.withWatermark("timestamp", watermark).withColumn(
-        "arrival_s", whole_seconds(F.col("timestamp"))
-    )
-    deltas = counter_deltas(with_arrival, keep=("timestamp", "arrival_s"))
-    return deltas.groupBy("metric", "day", "key").applyInPandasWithState(
-        _update(int(ttl_seconds)),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+def read_expiring_counters(spark: SparkSession, table_path: str, ttl_seconds: int = COUNTER_TTL_SECONDS) -> DataFrame:
+    """The last life of every stored counter: metric, day, key, value, expires_at."""
+    schema = spark.createDataFrame([], ARRIVALS).schema
+    lives = expiring_lives(read_batches(spark, table_path, schema), "arrival_s", ttl_seconds)
+    return lives.select("metric", "day", "key", "value", "expires_at")
