@@ -40,7 +40,7 @@ def whole_seconds(ts: Column) -> Column:
 
 def event_instant(event_time: Column) -> Column:
     """The instant of a full ISO-8601 event time with ``Z`` or a numeric offset; null otherwise."""
-    return F.try_to_timestamp(event_time, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    return F.try_to_timestamp(event_time, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
 
 
 def utc_timestamp(text: str) -> Column:

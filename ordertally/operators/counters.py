@@ -63,15 +63,8 @@ def current_counters(counters: DataFrame, as_of: dt.datetime | Column | None = N
 
 
 def live_values(counters: DataFrame, as_of=None) -> DataFrame:
-    """Current value of every counter, with ended counters (at ``as_of``) counted as 0."""
-    latest = current_counters(counters)
-    if as_of is None:
-        return latest.select(*COUNTER_KEY, "value")
-    cut = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    return latest.select(
-        *COUNTER_KEY,
-        F.when(F.col("expires_at") > cut, F.col("value")).otherwise(F.lit(0).cast("long")).alias("value"),
-    )
+    """Current value of every counter; those that ended by ``as_of`` give no row."""
+    return current_counters(counters, as_of).select(*COUNTER_KEY, "value")
 
 
 def speed_for_day(

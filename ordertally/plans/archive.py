@@ -11,7 +11,9 @@ from ordertally.schema import KNOWN_CATEGORIES, ORDER_COLUMNS, ORDER_FIELDS
 from ordertally.session import new_work_dir
 from ordertally.sources.archive import LOCATION, decode_archive, read_archive_folder, write_archive_folder
 from ordertally.sources.archive import scan_archive as scan
+from ordertally.sources.store import TableStore
 from ordertally.sources.tables import read_table
+from ordertally.sources.topic import TopicSource, publish_messages
 
 
 # Reference SQL (DuckDB) over the stored tables, used by the tests.
@@ -102,16 +104,16 @@ def approx_top_items_history(spark: SparkSession, root: str, k: int = 20, eps: f
     return topk.top_items_approx(scan(archive_lines(spark, root)), k, eps)
 
 
-def compact_archive(lines: DataFrame, out_path: str, max_lines: int = 1_000_000) -> DataFrame:
-    """Rewrite archive lines into few large gzip files per folder at ``out_path``; return them read back."""
-    write_archive_folder(lines, out_path, max_lines)
-    return read_archive_folder(lines.sparkSession, out_path)
+def compact_archive(store: TableStore, lines: DataFrame, max_lines: int = 1_000_000) -> DataFrame:
+    """Rewrite archive lines into few large gzip files per folder; return what readers of the store then see."""
+    store.replace_by("orders", lambda path: write_archive_folder(lines, path, max_lines))
+    return read_archive_folder(store.spark, store.current_path("orders"))
 
 
 def archive_file_compaction(spark: SparkSession, root: str, max_lines: int = 1_000_000) -> DataFrame:
     """The archive rewritten to at most ``max_lines`` lines per file, same lines in the same folders."""
-    out = new_work_dir(spark, "archive-compacted")
-    return compact_archive(archive_lines(spark, root), out, max_lines).select("dt", "hour", "file", "line")
+    store = TableStore(spark, new_work_dir(spark, "archive-compacted"))
+    return compact_archive(store, archive_lines(spark, root), max_lines).select("dt", "hour", "file", "line")
 
 
 def order_messages_from(orders: DataFrame) -> DataFrame:
@@ -121,5 +123,7 @@ def order_messages_from(orders: DataFrame) -> DataFrame:
 
 
 def publish_order_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that replay the archive's valid orders onto the topic."""
-    return order_messages_from(scan(archive_lines(spark, root)))
+    """Publish the archive's valid orders as messages to a text sink; return them read back."""
+    sink = TopicSource(path=new_work_dir(spark, "published"))
+    publish_messages(order_messages_from(scan(archive_lines(spark, root))), sink)
+    return spark.read.text(sink.path).select(F.lit(None).cast("binary").alias("key"), "value")

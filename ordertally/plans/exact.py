@@ -1,71 +1,40 @@
 """Exact metric totals over all data, from the archive and the topic together.
 
-The archive and the live counters overlap, so simply adding the layers
-counts some orders twice. Here the two sources are cut on *arrival* time
-instead: the cut ``H`` is the first whole hour from which the topic still
-holds every message. Orders that arrived from ``H`` on are taken from the
-topic; older ones from the archive. Archive folders show flush time, so an
-order that arrived just before ``H`` may sit in a folder at or after ``H``:
-archive lines from those folders are kept only when their text has no
-topic message from ``H`` on, which keeps the boundary exact. Every archive
-line and topic message counts as the views and counters count them.
+The archive and the live counters overlap, so adding the layers counts some
+orders twice. The archiver's commits tell where to cut instead: committed files
+hold every message up to the last offset committed for its partition, and the
+topic gives the messages after it. Files that were never committed are left
+out, as their messages were read again. Resent messages count as often as they
+were sent.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.functions.decode import decode_messages, decode_text
+from ordertally.functions.decode import decode_messages
 from ordertally.operators.counters import counter_deltas, running_totals
 from ordertally.plans.topic import topic_source
 from ordertally.schema import ORDER_COLUMNS
+from ordertally.sources.archive import committed_lines, scan_archive
 from ordertally.sources.tables import read_table
 from ordertally.sources.topic import read_topic
 
 
-def retention_cut(topic: DataFrame) -> dt.datetime | None:
-    """The first whole UTC hour at or after the topic's oldest message."""
-    row = topic.agg(F.min("timestamp").alias("t")).first()
-    if row["t"] is None:
-        return None
-    oldest = row["t"].replace(tzinfo=dt.timezone.utc) if row["t"].tzinfo is None else row["t"]
-    hour = oldest.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
-    return hour if hour == oldest else hour + dt.timedelta(hours=1)
-
-
-def exact_orders(archive: DataFrame, topic: DataFrame, cut: dt.datetime | None) -> DataFrame:
-    """Valid orders of both sources, each arrival taken from exactly one of them."""
-    if cut is None:
-        lines = archive.select("line")
-        recent = None
-    else:
-        key = cut.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H")
-        folder = F.concat_ws(" ", F.col("dt"), F.col("hour"))
-        recent = topic.where(F.col("timestamp") >= F.lit(cut)).select(
-            F.make_valid_utf8(F.col("value").cast("string")).alias("line"), "value"
-        )
-        before = archive.where(folder < key).select("line")
-        after = archive.where(folder >= key).select("line").join(
-            recent.select("line").distinct(), "line", "left_anti"
-        )
-        lines = before.unionByName(after)
-    from_archive = decode_text(lines, "line", []).where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
-    if recent is None:
-        return from_archive
-    from_topic = (
-        decode_messages(recent.select("value"), keep=())
-        .where(F.col("reason").isNull())
-        .select(*ORDER_COLUMNS)
-    )
-    return from_archive.unionByName(from_topic)
+def exact_orders(archive: DataFrame, commits: DataFrame, topic: DataFrame) -> DataFrame:
+    """Valid orders of both sources, each message taken from exactly one of them."""
+    archived = scan_archive(committed_lines(archive, commits)).select(*ORDER_COLUMNS)
+    # One row for each partition of the topic.
+    through = commits.groupBy("partition").agg(F.max("last_offset").alias("_through"))
+    rest = topic.join(F.broadcast(through), "partition", "left").where("_through is null or offset > _through")
+    recent = decode_messages(rest, keep=()).where("reason is null").select(*ORDER_COLUMNS)
+    return archived.unionByName(recent)
 
 
 def exact_layer_merge(spark: SparkSession, root: str) -> DataFrame:
     """Exact (metric, day, key, value) totals over archive and topic, no order counted twice."""
     archive = read_table(spark, root, "archive_lines", missing_ok=True)
-    topic = read_topic(spark, topic_source(root))
-    orders = exact_orders(archive, topic, retention_cut(topic))
+    commits = read_table(spark, root, "archive_commits")
+    orders = exact_orders(archive, commits, read_topic(spark, topic_source(root)))
     return running_totals(counter_deltas(orders, keep=()))

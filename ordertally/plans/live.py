@@ -30,21 +30,21 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _topic_stream(spark: SparkSession, root: str, **options) -> DataFrame:
-    return read_topic_stream(spark, topic_source(root), **options)
+def _topic_stream(spark: SparkSession, root: str, work: str, **options) -> DataFrame:
+    return read_topic_stream(spark, topic_source(root), checkpoint=f"{work}/checkpoint", **options)
 
 
 def archive_order_stream(spark: SparkSession, root: str, **options) -> DataFrame:
     """Archive the whole topic as gzip JSON lines; return the archive read back as (dt, hour, line)."""
     work = new_work_dir(spark, "archive")
-    _run(archiver.start_archiver(_topic_stream(spark, root, **options), f"{work}/orders", f"{work}/checkpoint", AVAILABLE_NOW))
+    _run(archiver.start_archiver(_topic_stream(spark, root, work, **options), f"{work}/orders", f"{work}/checkpoint", AVAILABLE_NOW))
     return read_archive_folder(spark, f"{work}/orders").select("dt", "hour", "line")
 
 
 def _counters(spark: SparkSession, root: str, **options) -> tuple[str, DataFrame]:
     work = new_work_dir(spark, "speed")
     table = f"{work}/speed_counters"
-    _run(speed.start_speed_counters(_topic_stream(spark, root, **options), table, f"{work}/checkpoint"))
+    _run(speed.start_speed_counters(_topic_stream(spark, root, work, **options), table, f"{work}/checkpoint"))
     return table, speed.current_totals(spark, table)
 
 
@@ -63,7 +63,7 @@ def write_speed_counters(spark: SparkSession, root: str, **options) -> DataFrame
 def _running(spark: SparkSession, root: str, kind: str, value_key: str, **options) -> DataFrame:
     work = new_work_dir(spark, f"running-{kind}")
     table = f"{work}/totals"
-    _run(speed.start_running(_topic_stream(spark, root, **options), kind, table, f"{work}/checkpoint"))
+    _run(speed.start_running(_topic_stream(spark, root, work, **options), kind, table, f"{work}/checkpoint"))
     return speed.read_running(spark, table, kind).select("day", value_key, "value")
 
 
@@ -84,7 +84,7 @@ def order_stream_validation(spark: SparkSession, root: str, **options) -> DataFr
     work = new_work_dir(spark, "validation")
     _run(
         validation.start_validation(
-            _topic_stream(spark, root, **options), f"{work}/orders", f"{work}/quarantine", f"{work}/checkpoint"
+            _topic_stream(spark, root, work, **options), f"{work}/orders", f"{work}/quarantine", f"{work}/checkpoint"
         )
     )
     decoded_schema = T.StructType(
@@ -99,7 +99,7 @@ def speed_layer_expiring_counters(
     """Expiring counters after the whole topic: each counter's last life, ended or not."""
     work = new_work_dir(spark, "expiring")
     table = f"{work}/speed_arrivals"
-    _run(expiring.start_expiring_counters(_topic_stream(spark, root, **options), table, f"{work}/checkpoint"))
+    _run(expiring.start_expiring_counters(_topic_stream(spark, root, work, **options), table, f"{work}/checkpoint"))
     return expiring.read_expiring_counters(spark, table, ttl_seconds)
 
 

@@ -11,7 +11,21 @@ from ordertally.functions.clock import utc_timestamp
 from ordertally.operators import counters as ctr
 from ordertally.operators import requests as req
 from ordertally.operators import serving as srv
-from ordertally.schema import COUNTER_QUANTITY, KNOWN_CATEGORIES, SPEED_COUNTERS
+from ordertally.operators.versions import latest_version
+from ordertally.schema import (
+    COUNTER_ORDERS,
+    COUNTER_QUANTITY,
+    COUNTER_REVENUE,
+    COUNTER_TTL_SECONDS,
+    HOURS,
+    ITEMS,
+    KNOWN_CATEGORIES,
+    METRIC_ORDERS_PER_HOUR,
+    METRIC_REVENUE,
+    METRIC_TOP_ITEMS,
+    REVENUE,
+    SPEED_COUNTERS,
+)
 from ordertally.session import new_work_dir
 from ordertally.sources.store import TableStore
 from ordertally.sources.tables import read_table
@@ -210,43 +224,46 @@ def compact_speed_counters(spark: SparkSession, root: str, as_of="2024-03-29T00:
 
 
 def double_count_exposure(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Per day and served metric: how much of the served total both layers count.
+    """Per day and served metric: how much of the served total both layers may count.
 
-    The overlap of a dimension value is the smaller of its batch and live
-    values, an upper bound on what is counted twice, since each layer can
-    hold at most the events it received. Known categories only for revenue,
-    hours 00-23 for orders, every item for quantity.
+    The overlap of a category, item or hour is the smaller of its batch and live
+    values, since neither layer holds more than it received. A counter whose life
+    began after the batch row was computed overlaps with nothing. Live revenue is
+    served for known categories only.
     """
-    rv, iv, hv, counters = _tables(spark, root, "revenue_view", "item_view", "hour_view", "speed_counters")
-    a = _as_of(as_of)
-    b_rev, s_rev, _ = srv.revenue_parts(rv, counters, KNOWN_CATEGORIES, a)
-    b_item, s_item = srv.item_parts(iv, counters, a)
-    _, _, b_hour, s_hour = srv.hour_parts(hv, counters, a)
-
-    def exposure(metric, batch, speed, dim, measure):
-        b = batch.select("day", F.col(dim).cast("string").alias("dim"), F.col(measure).cast("double").alias("b"))
-        s = speed.select("day", F.col(dim).cast("string").alias("dim"), F.col(measure).cast("double").alias("s"))
-        both = b.join(s, ["day", "dim"], "full_outer").select(
-            "day", F.coalesce("b", F.lit(0.0)).alias("b"), F.coalesce("s", F.lit(0.0)).alias("s")
-        )
-        return both.groupBy("day").agg(
-            F.sum("b").alias("batch_total"),
-            F.sum("s").alias("speed_total"),
-            F.sum(F.least("b", "s")).alias("overlap_bound"),
-        ).select(F.lit(metric).alias("metric"), "*")
-
-    out = (
-        exposure("revenue-by-category", b_rev, s_rev, "category", "revenue")
-        .unionByName(exposure("top-items", b_item, s_item, "item_id", "quantity"))
-        .unionByName(exposure("orders-per-hour", b_hour, s_hour, "hour", "orders"))
-    )
-    return out.select(
-        "metric",
+    counters = read_table(spark, root, "speed_counters")
+    live = ctr.current_counters(counters, _as_of(as_of)).select(
         "day",
-        "batch_total",
-        "speed_total",
-        "overlap_bound",
-        F.when((F.col("batch_total") + F.col("speed_total")) > 0,
-               F.col("overlap_bound") / (F.col("batch_total") + F.col("speed_total")))
-        .alias("exposed_share"),
+        "metric",
+        F.col("key").alias("dim"),
+        F.col("value").cast("double").alias("s"),
+        (F.unix_seconds("expires_at") - COUNTER_TTL_SECONDS).alias("began"),
+    )
+    live = live.where((F.col("metric") != COUNTER_REVENUE) | F.col("dim").isin(*KNOWN_CATEGORIES))
+    out = []
+    for metric, counter, spec in (
+        (METRIC_REVENUE, COUNTER_REVENUE, REVENUE),
+        (METRIC_TOP_ITEMS, COUNTER_QUANTITY, ITEMS),
+        (METRIC_ORDERS_PER_HOUR, COUNTER_ORDERS, HOURS),
+    ):
+        dim = F.format_string("%02d", spec.dim) if spec is HOURS else F.col(spec.dim)
+        batch = latest_version(read_table(spark, root, spec.table), spec.keys).select(
+            "day", dim.alias("dim"), F.col(spec.measures[0]).cast("double").alias("b"), F.unix_seconds("updated_at").alias("computed")
+        )
+        both = batch.join(live.where(F.col("metric") == counter).drop("metric"), ["day", "dim"], "full_outer")
+        if spec is HOURS:
+            both = both.where(F.col("dim").rlike("^([01][0-9]|2[0-3])$"))
+        may_overlap = F.col("b").isNotNull() & F.col("s").isNotNull() & F.coalesce(F.col("began") < F.col("computed"), F.lit(True))
+        out.append(
+            both.groupBy("day")
+            .agg(
+                F.coalesce(F.sum("b"), F.lit(0.0)).alias("batch_total"),
+                F.coalesce(F.sum("s"), F.lit(0.0)).alias("speed_total"),
+                F.coalesce(F.sum(F.when(may_overlap, F.least("b", "s"))), F.lit(0.0)).alias("overlap_bound"),
+            )
+            .select(F.lit(metric).alias("metric"), "*")
+        )
+    served = F.col("batch_total") + F.col("speed_total")
+    return out[0].unionByName(out[1]).unionByName(out[2]).withColumn(
+        "exposed_share", F.when(served > 0, F.col("overlap_bound") / served)
     )

@@ -14,6 +14,7 @@ from ordertally.operators.counters import counter_deltas as fan_out
 from ordertally.operators.counters import expiring_lives
 from ordertally.operators.lag import arrival_lag_quantiles as lag_quantiles
 from ordertally.schema import COUNTER_TTL_SECONDS, ORDER_COLUMNS
+from ordertally.session import materialize
 from ordertally.sources.tables import read_table, table_path
 from ordertally.sources.topic import EARLIEST, TopicSource, read_topic
 
@@ -68,12 +69,13 @@ def decode_order_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Every unusable topic message with its text and the first failing check."""
-    return (
+    """Write every unusable topic message, with its text and the first failing check, to a quarantine table."""
+    rejected = (
         decoded_messages(spark, root)
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", F.col("value_text").alias("value"), "reason")
     )
+    return materialize(rejected, "quarantine")
 
 
 def read_order_stream(spark: SparkSession, root: str, start=EARLIEST) -> DataFrame:

@@ -174,10 +174,12 @@ def hour_view_drift(spark: SparkSession, root: str) -> DataFrame:
 # --- publishing and compaction -------------------------------------------------
 
 
-def seeded_store(spark: SparkSession, root: str, tables=VIEWS) -> TableStore:
-    """A fresh view store under the working folder, holding copies of the stored views."""
-    store = TableStore(spark, new_work_dir(spark, "views"))
+def seeded_store(spark: SparkSession, root: str, tables=VIEWS, store_dir: str | None = None) -> TableStore:
+    """A view store that begins with copies of the stored views; a fresh one unless ``store_dir`` names it."""
+    store = TableStore(spark, store_dir or new_work_dir(spark, "views"))
     for spec in tables:
+        if store.current_path(spec.table) is not None:
+            continue
         stored = read_table(spark, root, spec.table, missing_ok=True)
         store.append(spec.table, stored)
     return store

@@ -79,6 +79,17 @@ ARCHIVE_LINE = T.StructType(
     ]
 )
 
+# One row for each topic partition in a file that the archiver committed.
+ARCHIVE_COMMIT = T.StructType(
+    [
+        T.StructField("dt", T.StringType()),
+        T.StructField("hour", T.StringType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("partition", T.LongType()),
+        T.StructField("last_offset", T.LongType()),
+    ]
+)
+
 REVENUE_VIEW = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -151,6 +162,7 @@ DECODED_ORDER = T.StructType(
 TABLE_SCHEMAS = {
     "order_messages": TOPIC_RECORD,
     "archive_lines": ARCHIVE_LINE,
+    "archive_commits": ARCHIVE_COMMIT,
     "revenue_view": REVENUE_VIEW,
     "item_view": ITEM_VIEW,
     "hour_view": HOUR_VIEW,
@@ -178,4 +190,3 @@ REVENUE = ViewSpec("revenue_view", ("day", "category"), ("revenue", "orders"), R
 ITEMS = ViewSpec("item_view", ("day", "item_id"), ("quantity",), ITEM_VIEW)
 HOURS = ViewSpec("hour_view", ("day", "hour"), ("orders",), HOUR_VIEW)
 VIEWS = (REVENUE, ITEMS, HOURS)
-VIEW_BY_TABLE = {v.table: v for v in VIEWS}

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_text
-from ordertally.schema import ARCHIVE_LINE, ORDER_COLUMNS
+from ordertally.schema import ORDER_COLUMNS
+from ordertally.session import materialize
 
 ARCHIVE_FOLDER_SCHEMA = "value string, dt string, hour string"
 
@@ -62,8 +63,9 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def empty_archive(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ARCHIVE_LINE)
+def committed_lines(lines: DataFrame, commits: DataFrame) -> DataFrame:
+    """Lines of files that the archiver committed, each as often as it is there."""
+    return lines.join(commits.select("dt", "hour", "file").distinct(), ["dt", "hour", "file"], "left_semi").select(*lines.columns)
 
 
 def write_archive_folder(lines: DataFrame, path: str, max_lines_per_file: int = 1_000_000) -> None:
@@ -73,7 +75,8 @@ def write_archive_folder(lines: DataFrame, path: str, max_lines_per_file: int =
     a hash of the row, and rows are shuffled by (dt, hour, bucket): a big
     folder is written by several tasks in parallel, a small one by a single
     task into a single file. ``maxRecordsPerFile`` is the hard cap per file,
-    which matters because gzip files cannot be split when read back.
+    which matters because gzip files cannot be split when read back. The folders'
+    sizes are written first, so that Spark knows if they are few enough to broadcast.
     """
     row_hash = F.xxhash64(*[c for c in ("file", "line_no", "line") if c in lines.columns])
     sizes = lines.groupBy("dt", "hour").agg(F.count(F.lit(1)).alias("_n"))
@@ -81,7 +84,7 @@ def write_archive_folder(lines: DataFrame, path: str, max_lines_per_file: int =
         "dt", "hour", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(int(max_lines_per_file)))).alias("_b")
     )
     (
-        lines.join(buckets, ["dt", "hour"])
+        lines.join(materialize(buckets, "folder-sizes"), ["dt", "hour"])
         .select("dt", "hour", F.col("line").alias("value"), F.pmod(row_hash, F.col("_b")).alias("_bucket"))
         .repartition("dt", "hour", "_bucket")
         .drop("_bucket")

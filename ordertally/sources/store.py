@@ -11,6 +11,8 @@ it is read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 _GEN = "g-"
@@ -20,6 +22,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[str] = []
 
     # Hadoop's FileSystem works for local folders, HDFS and object stores alike.
     def _fs_and_path(self, path: str):
@@ -67,6 +70,7 @@ class TableStore:
         mode = "append"
         if path is None:
             path, mode = self._next_path(name), "errorifexists"
+            self._made.append(path)
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -75,9 +79,22 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the next generation; readers switch when its commit completes."""
-        path = self._next_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        return self.replace_by(name, writer.parquet)
+
+    def replace_by(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill the folder of the next generation, in any format."""
+        path = self._next_path(name)
+        write(path)
+        self._made.append(path)
         return path
+
+    def remove_superseded(self, name: str) -> None:
+        """Remove older generations of ``name`` that this object wrote; those of others stay."""
+        current = self.current_path(name)
+        for path in [p for p in self._made if p.startswith(f"{self.table_dir(name)}/{_GEN}") and p != current]:
+            fs, p, _ = self._fs_and_path(path)
+            fs.delete(p, True)
+            self._made.remove(path)

@@ -8,13 +8,14 @@ yield the same columns, so every downstream job is source-agnostic.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertally.schema import ORDER_TOPIC, TOPIC_RECORD
+from ordertally.sources.store import TableStore
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -58,18 +59,12 @@ def _start_filter(start) -> Column | None:
     raise ValueError(f"unknown start {start!r}")
 
 
-def _kafka_starting_offsets(topic: str, start) -> str:
-    if start in (None, EARLIEST, LATEST):
-        return start or EARLIEST
-    return json.dumps({topic: {str(p): int(o) for p, o in start.items()}})
-
-
-def _kafka_reader(reader, source: TopicSource, start):
+def _kafka_reader(reader, source: TopicSource, starting_offsets: str):
     r = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", source.bootstrap_servers)
         .option("subscribe", source.topic)
-        .option("startingOffsets", _kafka_starting_offsets(source.topic, start))
+        .option("startingOffsets", starting_offsets)
         # Lost data or broker errors stop the job; reaching the end of a partition does not.
         .option("failOnDataLoss", "true")
     )
@@ -78,13 +73,14 @@ def _kafka_reader(reader, source: TopicSource, start):
     return r
 
 
-def _latest_filter(spark: SparkSession, source: TopicSource) -> Column:
-    """Predicate keeping only records after the newest offset present now, per partition."""
-    current = spark.read.schema(TOPIC_RECORD).parquet(source.path).groupBy("partition").agg(
-        F.max("offset").alias("o")
-    )
-    newest = {r["partition"]: r["o"] for r in current.collect()}
-    return _start_filter({p: o + 1 for p, o in newest.items()}) if newest else F.lit(True)
+def _first_latest(spark: SparkSession, source: TopicSource, checkpoint: str) -> dict[int, int]:
+    """The offsets after the newest messages at a stream's first start, kept beside its checkpoint."""
+    store = TableStore(spark, f"{checkpoint.rstrip('/')}-start")
+    if store.current_path("offsets") is None:
+        present = spark.read.schema(TOPIC_RECORD).parquet(source.path)
+        store.replace("offsets", present.groupBy("partition").agg((F.max("offset") + 1).alias("offset")))
+    schema = TOPIC_RECORD["partition"], TOPIC_RECORD["offset"]
+    return {r["partition"]: r["offset"] for r in store.read("offsets", StructType(list(schema))).collect()}
 
 
 def read_topic(spark: SparkSession, source: TopicSource, start=EARLIEST) -> DataFrame:
@@ -95,12 +91,9 @@ def read_topic(spark: SparkSession, source: TopicSource, start=EARLIEST) -> Data
     earliest offset.
     """
     if source.is_kafka:
-        ending = {"endingOffsets": LATEST}
-        r = _kafka_reader(spark.read, source, start)
-        for k, v in ending.items():
-            r = r.option(k, v)
-        return r.load().select("partition", "offset", "timestamp", "topic", "key", "value")
-    df = spark.read.schema(TOPIC_RECORD).parquet(source.path)
+        df = _kafka_reader(spark.read, source, EARLIEST).option("endingOffsets", LATEST).load().select(*TOPIC_RECORD.fieldNames())
+    else:
+        df = spark.read.schema(TOPIC_RECORD).parquet(source.path)
     if start == LATEST:
         return df.where(F.lit(False))
     cond = _start_filter(start)
@@ -111,23 +104,33 @@ def read_topic_stream(
     spark: SparkSession,
     source: TopicSource,
     start=EARLIEST,
+    checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic's records from ``start`` as a streaming frame.
 
-    A restarted query resumes from its checkpoint, not from ``start``.
+    A restarted query goes on from its checkpoint, also if it first started at
+    ``latest``: no message that arrives while it is stopped is lost. For that,
+    ``latest`` needs the query's ``checkpoint`` folder here too. With a map of
+    offsets, partitions that it leaves out start at their earliest message.
     """
     if source.is_kafka:
-        r = _kafka_reader(spark.readStream, source, start)
+        r = _kafka_reader(spark.readStream, source, LATEST if start == LATEST else EARLIEST)
         if max_offsets_per_trigger:
             r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-        return r.load().select("partition", "offset", "timestamp", "topic", "key", "value")
+        df = r.load().select(*TOPIC_RECORD.fieldNames())
+        cond = None if start == LATEST else _start_filter(start)
+        return df if cond is None else df.where(cond)
     r = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     df = r.parquet(file_glob(source.path))
-    cond = _latest_filter(spark, source) if start == LATEST else _start_filter(start)
+    if start == LATEST:
+        if checkpoint is None:
+            raise ValueError("a stream that starts at latest needs its checkpoint folder")
+        start = _first_latest(spark, source, checkpoint)
+    cond = _start_filter(start)
     return df if cond is None else df.where(cond)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertally.functions.clock import whole_seconds
 from ordertally.operators.counters import counter_deltas, expiring_lives
 from ordertally.schema import COUNTER_TTL_SECONDS
-from ordertally.streaming.sinks import read_batches, write_batch
+from ordertally.streaming.sinks import merge_batches, read_batches, write_batch
 from ordertally.streaming.speed import AVAILABLE_NOW, Trigger, valid_orders
 
 ARRIVALS = "metric string, day date, key string, arrival_s long, delta long"
@@ -36,8 +36,20 @@ def start_expiring_counters(records: DataFrame, table_path: str, checkpoint: str
     return trigger.apply(deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)).start()
 
 
+def compact_expiring_counters(spark: SparkSession, table_path: str) -> None:
+    """Merge the stored increments of earlier micro-batches; no counter changes."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("metric", "day", "key", "arrival_s").agg(F.sum("delta").cast("long").alias("delta"))
+
+    merge_batches(spark, table_path, _arrivals(spark), merge)
+
+
+def _arrivals(spark: SparkSession):
+    return spark.createDataFrame([], ARRIVALS).schema
+
+
 def read_expiring_counters(spark: SparkSession, table_path: str, ttl_seconds: int = COUNTER_TTL_SECONDS) -> DataFrame:
     """The last life of every stored counter: metric, day, key, value, expires_at."""
-    schema = spark.createDataFrame([], ARRIVALS).schema
-    lives = expiring_lives(read_batches(spark, table_path, schema), "arrival_s", ttl_seconds)
+    lives = expiring_lives(read_batches(spark, table_path, _arrivals(spark)), "arrival_s", ttl_seconds)
     return lives.select("metric", "day", "key", "value", "expires_at")

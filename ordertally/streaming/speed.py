@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertally.functions.decode import decode_messages
 from ordertally.operators.counters import counter_deltas
 from ordertally.schema import ORDER_COLUMNS, SPEED_COUNTERS
-from ordertally.streaming.sinks import latest_per_key, read_batches, write_batch
+from ordertally.streaming.sinks import latest_per_key, merge_batches, read_batches, write_batch
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,13 @@ def read_counter_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_batches(spark, table_path, SPEED_COUNTERS).select(*SPEED_COUNTERS.fieldNames())
 
 
+def compact_counter_table(spark: SparkSession, table_path: str) -> None:
+    """Drop counter rows that a later micro-batch has superseded, also while the stream runs."""
+    merge_batches(
+        spark, table_path, SPEED_COUNTERS, lambda rows: latest_per_key(rows, ["metric", "day", "key"], ["value", "expires_at"])
+    )
+
+
 def current_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest total of every counter in the table."""
     return latest_per_key(read_counter_table(spark, table_path), ["metric", "day", "key"], ["value"])

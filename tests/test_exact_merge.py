@@ -1,39 +1,36 @@
-"""Exact totals across archive and topic: each arrival counted once, none lost at the cut."""
+"""Exact totals across archive and topic: each message counted once, none lost at the cut."""
 
 import datetime as dt
 
-from ordertally.operators.counters import counter_deltas, running_totals
-from ordertally.plans.exact import exact_orders, retention_cut
+from ordertally.plans.exact import exact_orders
 
 
-def _order(oid, hour, minute):
+def _order(oid):
     return (
         '{"order_id": "%s", "item_id": "i-1", "category": "meal", "quantity": 1, "unit_price": 100, '
-        '"event_time": "2024-03-19T%02d:%02d:00Z"}' % (oid, hour, minute)
+        '"event_time": "2024-03-19T08:00:00Z"}' % oid
     )
 
 
-def test_cut_counts_each_arrival_once(spark):
-    lines = spark.createDataFrame(
-        [
-            ("2024-03-19", "08", "f1", 1, _order("o-1", 8, 10)),   # before the topic's retention
-            ("2024-03-19", "08", "f2", 1, _order("o-1", 8, 10)),   # re-flushed copy: counts, as in the views
-            ("2024-03-19", "10", "f3", 1, _order("o-2", 9, 59)),   # arrived before the cut, flushed after it
-            ("2024-03-19", "10", "f3", 2, _order("o-3", 10, 5)),   # also in the topic
-        ],
-        "dt string, hour string, file string, line_no int, line string",
+def test_committed_offsets_divide_the_messages(spark):
+    lines = [
+        ("f1", 1, "o-1"),
+        ("f1", 2, "o-2"),
+        ("f2", 1, "o-3"),  # never committed; read again into f3
+        ("f3", 1, "o-3"),
+        ("f3", 2, "o-2"),  # sent twice, so it counts twice
+    ]
+    archive = spark.createDataFrame(
+        [("2024-03-19", "08", f, n, _order(o)) for f, n, o in lines], "dt string, hour string, file string, line_no int, line string"
     )
+    commits = spark.createDataFrame(
+        [("2024-03-19", "08", "f1", 0, 11), ("2024-03-19", "08", "f3", 0, 13)],
+        "dt string, hour string, file string, partition long, last_offset long",
+    )
+    at = dt.datetime(2024, 3, 19, 9)
     topic = spark.createDataFrame(
-        [
-            (0, 1, dt.datetime(2024, 3, 19, 9, 30), "order_events", None, _order("o-9", 9, 30).encode()),
-            (0, 2, dt.datetime(2024, 3, 19, 10, 5), "order_events", None, _order("o-3", 10, 5).encode()),
-            (0, 3, dt.datetime(2024, 3, 19, 11, 0), "order_events", None, _order("o-4", 11, 0).encode()),
-        ],
+        [(p, o, at, "order_events", None, _order(i).encode()) for p, o, i in [(0, 12, "o-3"), (0, 13, "o-2"), (0, 14, "o-4"), (1, 1, "o-5")]],
         "partition int, offset long, timestamp timestamp, topic string, key binary, value binary",
     )
-    cut = retention_cut(topic)
-    assert cut == dt.datetime(2024, 3, 19, 10, tzinfo=dt.timezone.utc)
-    ids = sorted(r["order_id"] for r in exact_orders(lines, topic, cut).collect())
-    assert ids == ["o-1", "o-1", "o-2", "o-3", "o-4"]
-    totals = {(r["metric"], r["key"]): r["value"] for r in running_totals(counter_deltas(exact_orders(lines, topic, cut), keep=())).collect()}
-    assert totals[("quantity", "i-1")] == 5 and totals[("revenue", "meal")] == 500
+    ids = sorted(r["order_id"] for r in exact_orders(archive, commits, topic).collect())
+    assert ids == ["o-1", "o-2", "o-2", "o-3", "o-4", "o-5"]
