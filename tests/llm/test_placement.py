@@ -17,6 +17,23 @@ def test_shards_are_near_equal_and_slots_gapless(spark, sf001):
     assert shard_documents(empty, 4).collect() == []
 
 
+def test_many_copies_of_a_long_text_leave_shards_near_equal(spark):
+    own = F.concat(F.floor(F.col("id") / 2), F.repeat(F.lit(" w"), (F.floor(F.col("id") / 2) * 37 % 3000).cast("int")))
+    text = F.when(F.col("id") % 6 < 2, F.repeat(F.lit("copy "), 1100)).otherwise(own)
+    rows = shard_documents(spark.range(12000).select(F.col("id").alias("doc_id"), text.alias("text")), 16).toPandas()
+    sizes = rows.text.str.len().groupby(rows.shard).sum()
+    assert len(sizes) == 16 and sizes.max() < 1.1 * sizes.mean() and sizes.min() > 0.9 * sizes.mean()
+    pairs = rows[~rows.text.str.startswith("copy")].groupby("text").shard
+    assert (pairs.size() == 2).all() and (pairs.nunique() == 1).all()
+
+
+def test_texts_of_one_length_are_divided(spark):
+    text = F.when(F.col("id") == 0, "short").otherwise(F.sha2(F.col("id").cast("string"), 256))
+    rows = shard_documents(spark.range(8000).select(F.col("id").alias("doc_id"), text.alias("text")), 8).toPandas()
+    counts = rows.groupby("shard").size()
+    assert len(counts) == 8 and counts.max() < 1.1 * counts.mean()
+
+
 def test_targets_divide_what_full_sources_leave():
     targets = source_targets({"a": 100, "b": 1000, None: 10})
     assert targets["a"] == 200 and targets[None] == 20
