@@ -11,8 +11,8 @@ sets. With 30 bands of 5 slots a pair of similarity 0.8 is missed as a
 candidate with probability 7e-6.
 
 Defined results: a null text, or one without words, has an empty set and is
-linked with nothing; a text shorter than a shingle is one shingle; repeated
-rows of one doc_id are linked if they have the same words.
+linked with nothing; a text shorter than a shingle is one shingle; every row is
+compared by its own text, also if it repeats a doc_id or has none.
 """
 
 from __future__ import annotations
@@ -73,13 +73,14 @@ def _describe(size: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(count),
                     pa.array(prints[0].view(np.int64)),
                     pa.array(prints[1].view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, (sets + 1) * BANDS, BANDS, dtype=np.int32), keys.ravel()),
                     pa.array([row.tobytes() for row in sketch], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "bands", "sketch"],
+                names=["doc_id", "text_hash", "n_shingles", "print_a", "print_b", "bands", "sketch"],
             )
 
     return run
@@ -91,7 +92,7 @@ def _with_sets(size: int):
             grams, owner = shingle_sets(batch.column("text"), size)
             cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             sets = [grams[i:j].tobytes() for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     return run
 
@@ -212,24 +213,23 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles (size of its set) and component_id.
-
-    ``docs`` needs the columns doc_id and text; others are ignored. A component
-    is named by the smallest doc_id reachable over links.
-    """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+def _components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rows of :func:`near_duplicate_components` with text_hash, which tells texts of one doc_id apart."""
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     described = materialize(
         texts.mapInArrow(
             _describe(shingle),
-            "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, sketch binary",
-        ),
+            "doc_id long, text_hash long, n_shingles long, print_a long, print_b long, bands array<long>, sketch binary",
+        ).withColumn("row", F.monotonically_increasing_id()),
         "signatures",
     )
     filled = described.where("n_shingles > 0")
-    classes = materialize(filled.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("id")), "shingle-classes")
-    members = filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = materialize(members.select(F.col("doc_id").alias("id"), "n_shingles", "bands", "sketch"), "class-signatures")
+    classes = materialize(  # a class goes by the number of one of its rows
+        filled.groupBy("print_a", "print_b", "n_shingles").agg(F.min("row").alias("id"), F.min("doc_id").alias("least_doc")),
+        "shingle-classes",
+    )
+    members = filled.join(classes.select(F.col("id").alias("row")), "row", "left_semi")
+    members = materialize(members.select(F.col("row").alias("id"), "doc_id", "text_hash", "n_shingles", "bands", "sketch"), "class-signatures")
 
     banded = members.select("id", F.explode("bands").alias("key"))
     buckets = (
@@ -246,9 +246,11 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int =
         .join(members.select("id", "n_shingles", "sketch"), "id"),
         "candidates",
     )
-    involved = candidates.select(F.col("id").alias("doc_id")).distinct()
+    involved = members.join(candidates.select("id").distinct(), "id", "left_semi")
+    involved = involved.select("id", F.col("doc_id").alias("its_doc"), F.col("text_hash").alias("its_hash"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("its_doc")) & (F.col("text_hash") == F.col("its_hash"))
     sets = materialize(  # the documents involved have no bound, so they are never broadcast
-        texts.join(involved.hint("merge"), "doc_id", "left_semi").mapInArrow(_with_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]),
+        texts.join(involved.hint("merge"), same_text).select("id", "text").mapInArrow(_with_sets(shingle), "id long, shingles binary").dropDuplicates(["id"]),
         "shingle-sets",
     )
 
@@ -271,27 +273,37 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int =
     )
     grouped = materialize(connected_components(links.union(more)), "components-of-classes")
 
-    named = materialize(
-        classes.join(grouped.withColumnRenamed("node", "id"), "id", "left").select(
-            "print_a", "print_b", "n_shingles", F.coalesce("component", "id").alias("component_id")
-        ),
-        "component-of-set",
-    )
+    placed = classes.join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    names = placed.groupBy("component").agg(F.min("least_doc").alias("component_id"))
+    named = materialize(placed.join(names, "component").select("print_a", "print_b", "n_shingles", "component_id"), "component-of-set")
     return described.join(named, ["print_a", "print_b", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles (size of its set) and component_id.
+
+    ``docs`` needs the columns doc_id and text; others are ignored. A component
+    is named by the smallest doc_id reachable over links, or null if none of its
+    rows has a doc_id. Where a doc_id repeats with different texts, it can be
+    the smallest of several components, which then share the name.
+    """
+    return _components(docs, shingle, percent).drop("text_hash")
+
+
 def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest doc_id stays.
 
-    Rows that repeat a doc_id stay or go together; rows without one stay.
+    Rows that repeat a doc_id within a group stay or go together; rows without
+    a doc_id stay.
     """
-    spare = near_duplicate_components(docs, shingle, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    spare = _components(docs, shingle, percent).where("doc_id <> component_id")
+    spare = spare.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(spare, (docs.doc_id == F.col("_doc")) & (F.xxhash64(docs.text) == F.col("_hash")), "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of all documents by 4-word shingles; ``kept`` marks the one document to keep of each."""
+    """Near-duplicate groups of all documents by 4-word shingles; ``kept`` marks the one document to keep of each, and rows without a doc_id."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return near_duplicate_components(docs, shingle=4).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicate_components(docs, shingle=4).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
