@@ -17,21 +17,38 @@ from ordertally.functions.decode import decode_messages
 from ordertally.operators.counters import counter_deltas, running_totals
 from ordertally.plans.topic import topic_source
 from ordertally.schema import ORDER_COLUMNS
-from ordertally.sources.archive import committed_lines, scan_archive
+from ordertally.sources.archive import committed_lines, read_archive_folder, scan_archive
 from ordertally.sources.tables import read_table
-from ordertally.sources.topic import read_topic
+from ordertally.sources.topic import TopicSource, read_topic
+from ordertally.streaming.archiver import read_commits
 
 
 def exact_orders(archive: DataFrame, commits: DataFrame, topic: DataFrame) -> DataFrame:
-    """Valid orders of both sources, each message taken from exactly one of them."""
-    archived = scan_archive(committed_lines(archive, commits)).select(*ORDER_COLUMNS)
+    """Valid orders of both sources, each message taken from exactly one of them; ``archived`` tells from which."""
+    archived = scan_archive(committed_lines(archive, commits)).select(*ORDER_COLUMNS, F.lit(True).alias("archived"))
     # One row for each partition of the topic.
     through = commits.groupBy("partition").agg(F.max("last_offset").alias("_through"))
     rest = topic.join(F.broadcast(through), "partition", "left").where("_through is null or offset > _through")
-    recent = decode_messages(rest, keep=()).where("reason is null").select(*ORDER_COLUMNS)
+    recent = decode_messages(rest, keep=()).where("reason is null").select(*ORDER_COLUMNS, F.lit(False).alias("archived"))
     return archived.unionByName(recent)
 
 
+def totals_by_layer(orders: DataFrame) -> DataFrame:
+    """Totals of :func:`exact_orders` per (metric, day, key): what committed files hold, and what still waits in the topic."""
+    deltas = counter_deltas(orders, keep=("archived",))
+
+    def part(archived: bool):
+        return F.coalesce(F.sum(F.when(F.col("archived") == archived, F.col("delta"))), F.lit(0)).cast("double")
+
+    return deltas.groupBy("metric", "day", "key").agg(part(True).alias("archived"), part(False).alias("waiting"))
+
+
+def merge_archive_and_topic(spark: SparkSession, archive_path: str, topic: TopicSource) -> DataFrame:
+    """Exact totals of both layers from an archive written by the archiver, its commit log and the topic."""
+    lines = read_archive_folder(spark, archive_path).withColumn("line_no", F.lit(None).cast("int"))
+    return totals_by_layer(exact_orders(lines, read_commits(spark, archive_path), read_topic(spark, topic)))
+
+
 def exact_layer_merge(spark: SparkSession, root: str) -> DataFrame:
     """Exact (metric, day, key, value) totals over archive and topic, no order counted twice."""
     archive = read_table(spark, root, "archive_lines", missing_ok=True)

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from ordertally.plans.topic import topic_source
 from ordertally.schema import COUNTER_TTL_SECONDS, DECODED_ORDER, ORDER_COLUMNS
 from ordertally.session import new_work_dir
-from ordertally.sources.archive import read_archive_folder
 from ordertally.sources.tables import table_path
 from ordertally.sources.topic import read_topic_stream
 from ordertally.streaming import archiver, expiring, speed, validation
@@ -38,7 +37,7 @@ def archive_order_stream(spark: SparkSession, root: str, **options) -> DataFrame
     """Archive the whole topic as gzip JSON lines; return the archive read back as (dt, hour, line)."""
     work = new_work_dir(spark, "archive")
     _run(archiver.start_archiver(_topic_stream(spark, root, work, **options), f"{work}/orders", f"{work}/checkpoint", AVAILABLE_NOW))
-    return read_archive_folder(spark, f"{work}/orders").select("dt", "hour", "line")
+    return archiver.read_committed(spark, f"{work}/orders").select("dt", "hour", "line")
 
 
 def _counters(spark: SparkSession, root: str, **options) -> tuple[str, DataFrame]:

@@ -9,7 +9,7 @@ the decoded orders take their day and hour from ``event_time`` only.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_text
@@ -18,9 +18,23 @@ from ordertally.session import materialize
 
 ARCHIVE_FOLDER_SCHEMA = "value string, dt string, hour string"
 
+#: The name of one flush, which may take several files: part-1a2b3c4d-00003-<job>.txt.gz
+FLUSH_NAME = r"(part-[0-9a-f]{8})-[0-9]{5}-[^/]*$"
+
 LOCATION = ("folder_dt", "folder_hour", "file", "line_no")
 
 
+def escape_line(message: Column) -> Column:
+    """A message as one line of a file."""
+    mark = F.lit("\x1f")
+    return F.replace(F.replace(message, mark, F.lit("\x1fu")), F.lit("\n"), F.lit("\x1fn"))
+
+
+def unescape_line(line: Column) -> Column:
+    """The message that :func:`escape_line` wrote."""
+    return F.replace(F.replace(line, F.lit("\x1fn"), F.lit("\n")), F.lit("\x1fu"), F.lit("\x1f"))
+
+
 def decode_archive(lines: DataFrame) -> DataFrame:
     """Every archive line with its location, decoded order columns and reject ``reason``."""
     located = lines.select(
@@ -46,20 +60,22 @@ def scan_archive(lines: DataFrame, with_line: bool = False) -> DataFrame:
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     """Lines of an archive folder tree as (dt, hour, file, line).
 
-    The folder values stay text (``hour`` keeps its leading zero). A missing
-    or empty archive gives an empty frame.
+    The folder values stay text (``hour`` keeps its leading zero). All files of
+    one flush go by its name. A missing or empty archive gives an empty frame.
     """
     try:
-        raw = spark.read.schema(ARCHIVE_FOLDER_SCHEMA).text(path)
+        raw = spark.read.schema(ARCHIVE_FOLDER_SCHEMA).text(path, lineSep="\n")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err.getCondition() or err):
             return spark.createDataFrame([], "dt string, hour string, file string, line string")
         raise
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
+    flush = F.regexp_extract(name, FLUSH_NAME, 1)
     return raw.select(
         "dt",
         "hour",
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"),
-        F.col("value").alias("line"),
+        F.when(flush != "", flush).otherwise(name).alias("file"),
+        unescape_line(F.col("value")).alias("line"),
     )
 
 
@@ -85,7 +101,7 @@ def write_archive_folder(lines: DataFrame, path: str, max_lines_per_file: int =
     )
     (
         lines.join(materialize(buckets, "folder-sizes"), ["dt", "hour"])
-        .select("dt", "hour", F.col("line").alias("value"), F.pmod(row_hash, F.col("_b")).alias("_bucket"))
+        .select("dt", "hour", escape_line(F.col("line")).alias("value"), F.pmod(row_hash, F.col("_b")).alias("_bucket"))
         .repartition("dt", "hour", "_bucket")
         .drop("_bucket")
         .write.mode("errorifexists")

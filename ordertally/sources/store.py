@@ -18,6 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 _GEN = "g-"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system; Hadoop's interface works for local folders, HDFS and object stores alike."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertally.sources.store import TableStore
+from ordertally.sources.store import TableStore, path_exists
 
 MERGED = "merged"
 
@@ -30,6 +30,11 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
+def batch_is_written(spark: SparkSession, table_path: str, batch_id: int) -> bool:
+    """Whether the rows of ``batch_id`` are complete."""
+    return path_exists(spark, f"{table_path.rstrip('/')}/batch_id={int(batch_id)}/_SUCCESS")
+
+
 def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """All rows written by :func:`write_batch`, with their ``batch_id``; empty if none yet.
 
