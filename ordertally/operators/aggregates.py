@@ -1,8 +1,7 @@
 """The three daily batch views, computed from decoded orders.
 
 All three are grouped sums or counts, planned as partial (map-side) plus
-final hash aggregation. ``batch_views`` computes all three from one scan
-with grouping sets, so the archive is parsed once per recompute.
+final hash aggregation.
 """
 
 from __future__ import annotations
@@ -10,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.functions.sums import exact_sum, long_sum
+
 
 def daily_revenue_by_category(orders: DataFrame) -> DataFrame:
     """Revenue (exact integer sum, returned as DOUBLE) and non-null order ids per day and category."""
     return orders.groupBy("day", "category").agg(
-        F.sum("amount").cast("double").alias("revenue"),
+        exact_sum("amount").cast("double").alias("revenue"),
         F.count("order_id").alias("orders"),
     )
 
 
 def daily_item_quantity(orders: DataFrame) -> DataFrame:
     """Units sold per day and item; every item appears, not only the top ones."""
-    return orders.groupBy("day", "item_id").agg(F.sum("quantity").cast("long").alias("quantity"))
+    return orders.groupBy("day", "item_id").agg(long_sum("quantity").alias("quantity"))
 
 
 def hourly_order_count(orders: DataFrame) -> DataFrame:
@@ -29,37 +30,12 @@ def hourly_order_count(orders: DataFrame) -> DataFrame:
     return orders.groupBy("day", "hour").agg(F.count("order_id").alias("orders"))
 
 
-def batch_views(orders: DataFrame) -> DataFrame:
-    """All three views from a single pass over ``orders``, as one grouping-sets result.
-
-    Split it with :func:`split_batch_views`. The caller should checkpoint the
-    combined result before using more than one of the three frames, so the
-    orders are read once.
-    """
-    return (
-        orders.select("day", "category", "item_id", "hour", "amount", "quantity", "order_id")
-        .groupingSets(
-            [["day", "category"], ["day", "item_id"], ["day", "hour"]],
-            "day",
-            "category",
-            "item_id",
-            "hour",
-        )
-        .agg(
-            F.sum("amount").alias("revenue_sum"),
-            F.sum("quantity").cast("long").alias("quantity"),
-            F.count("order_id").alias("orders"),
-            F.grouping_id().alias("gid"),
-        )
-    )
-
-
 # grouping_id of the empty grouping set, which counts every row.
 ALL_ROWS_SET = 0b1111
 
 
 def split_batch_views(combined: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split the grouping-sets result of :func:`batch_views` into the three views."""
+    """Split one grouping-sets result over day, category, item_id and hour into the three views."""
     # grouping_id bits are (day, category, item_id, hour), the first one
     # highest; a set bit means the column is not grouped in that set.
     revenue = combined.where(F.col("gid") == 0b011).select(

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.functions.sums import exact_sum
+
 from ordertally.schema import KNOWN_CATEGORIES
 
 
@@ -52,7 +54,7 @@ def unknown_categories(orders: DataFrame, known=KNOWN_CATEGORIES) -> DataFrame:
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum("amount").cast("double").alias("revenue"),
+            exact_sum("amount").cast("double").alias("revenue"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.functions.sums import long_add, long_sum
 from ordertally.schema import COUNTER_ORDERS, COUNTER_QUANTITY, COUNTER_REVENUE, COUNTER_TTL_SECONDS
 
 COUNTER_KEY = ("metric", "day", "key")
@@ -41,7 +42,7 @@ def counter_deltas(orders: DataFrame, keep: tuple[str, ...] = ("partition", "off
 
 def running_totals(deltas: DataFrame) -> DataFrame:
     """Sum of all deltas per counter; the non-expiring speed layer."""
-    return deltas.groupBy(*COUNTER_KEY).agg(F.sum("delta").cast("long").alias("value"))
+    return deltas.groupBy(*COUNTER_KEY).agg(long_sum("delta").alias("value"))
 
 
 def current_counters(counters: DataFrame, as_of: dt.datetime | Column | None = None) -> DataFrame:
@@ -123,6 +124,24 @@ def replayed_batches(counters: DataFrame) -> DataFrame:
     )
 
 
+def _steps(deltas: DataFrame, arrival_seconds: str) -> DataFrame:
+    """Every counter's increments in order of arrival, as an array of one entry per second.
+
+    Increments are first summed per counter and second, so the array of a hot
+    counter is bounded by the seconds, however many orders share it. A row with
+    ``life_end`` is a life that was folded before: its start, end and value.
+    """
+    if "life_end" not in deltas.columns:
+        deltas = deltas.withColumn("life_end", F.lit(None).cast("long"))
+    per_second = deltas.groupBy(*COUNTER_KEY, F.col(arrival_seconds).alias("s"), "life_end").agg(long_sum("delta").alias("d"))
+    return per_second.groupBy(*COUNTER_KEY).agg(F.array_sort(F.collect_list(F.struct("s", "d", "life_end"))).alias("steps"))
+
+
+def _end(step: Column, ttl_seconds: int) -> Column:
+    """When a life that begins with ``step`` ends."""
+    return F.coalesce(step["life_end"], step["s"] + F.lit(ttl_seconds).cast("long"))
+
+
 def expiring_lives(
     deltas: DataFrame,
     arrival_seconds: str = "arrival_s",
@@ -133,21 +152,10 @@ def expiring_lives(
     A life starts at the arrival second of a delta when there is no life yet
     or the arrival is at or after the current life's end, and ends ``ttl``
     seconds later; other deltas join the current life without extending it.
-
-    Deltas are first summed per counter and arrival second, so the ordered
-    fold per counter holds at most one entry per distinct arrival second,
-    however many orders share a hot counter. The fold runs as a built-in
-    ``aggregate`` over that sorted array, inside the JVM.
+    The ordered fold per counter runs as a built-in ``aggregate``, inside the JVM.
 
     Returns (metric, day, key, value, life_start, expires_at).
     """
-    per_second = deltas.groupBy(*COUNTER_KEY, F.col(arrival_seconds).alias("s")).agg(
-        F.sum("delta").cast("long").alias("d")
-    )
-    folded = per_second.groupBy(*COUNTER_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("s", "d"))).alias("steps")
-    )
-    ttl = F.lit(ttl_seconds).cast("long")
     start = F.struct(
         F.lit(None).cast("long").alias("start"),
         F.lit(None).cast("long").alias("end"),
@@ -158,15 +166,59 @@ def expiring_lives(
         new_life = acc["end"].isNull() | (x["s"] >= acc["end"])
         return F.when(
             new_life,
-            F.struct(x["s"].alias("start"), (x["s"] + ttl).alias("end"), x["d"].alias("value")),
+            F.struct(x["s"].alias("start"), _end(x, ttl_seconds).alias("end"), x["d"].alias("value")),
         ).otherwise(
-            F.struct(acc["start"].alias("start"), acc["end"].alias("end"), (acc["value"] + x["d"]).alias("value"))
+            F.struct(acc["start"].alias("start"), acc["end"].alias("end"), long_add(acc["value"], x["d"]).alias("value"))
         )
 
-    last = folded.select(*COUNTER_KEY, F.aggregate("steps", start, step).alias("life"))
+    last = _steps(deltas, arrival_seconds).select(*COUNTER_KEY, F.aggregate("steps", start, step).alias("life"))
     return last.select(
         *COUNTER_KEY,
         F.col("life.value").alias("value"),
         F.col("life.start").alias("life_start"),
         F.timestamp_seconds(F.col("life.end")).alias("expires_at"),
     )
+
+
+def live_at(deltas: DataFrame, asked: DataFrame, ttl_seconds: int = COUNTER_TTL_SECONDS) -> DataFrame:
+    """Values of the expiring counters at many moments: (metric, day, at_s, key, value).
+
+    ``asked`` lists distinct (metric, day, at_s). Each moment is answered with
+    the counters of that metric and day whose life has begun and not ended, from
+    the increments that had arrived by then.
+
+    Moments meet lives in buckets of one lifetime, then join the increments of
+    the lives that they fall in, where a running sum gives the values. So the work
+    grows with the increments and the answers, not with their product.
+    """
+    ttl = F.lit(ttl_seconds).cast("long")
+    no_lives = F.array().cast("array<struct<start:bigint,end:bigint>>")
+
+    def step(acc: Column, x: Column) -> Column:
+        new_life = (F.size(acc) == 0) | (x["s"] >= F.element_at(acc, -1)["end"])
+        life = F.struct(x["s"].alias("start"), _end(x, ttl_seconds).alias("end"))
+        return F.when(new_life, F.concat(acc, F.array(life))).otherwise(acc)
+
+    # Increments of metrics and days that nobody asks about go first.
+    wanted = deltas.join(asked.select("metric", "day").distinct(), ["metric", "day"], "left_semi")
+    counters = _steps(wanted, "arrival_s").withColumn("lives", F.aggregate("steps", no_lives, step))
+    buckets = F.sequence(F.floor(F.col("life.start") / ttl), F.floor((F.col("life.end") - 1) / ttl))
+    lives = counters.select(*COUNTER_KEY, F.explode("lives").alias("life")).withColumn("_bucket", F.explode(buckets))
+    moments = (
+        asked.withColumn("_bucket", F.floor(F.col("at_s") / ttl))
+        .join(lives, ["metric", "day", "_bucket"])
+        .where((F.col("at_s") >= F.col("life.start")) & (F.col("at_s") < F.col("life.end")))
+        .select(*COUNTER_KEY, F.col("life.start").alias("_start"), F.col("at_s").alias("s"), F.lit(0).cast("long").alias("d"), "at_s")
+    )
+    begun = F.element_at(F.filter("lives", lambda life: life["start"] <= F.col("step.s")), -1)["start"]
+    arrived = counters.select(*COUNTER_KEY, "lives", F.explode("steps").alias("step")).select(
+        *COUNTER_KEY, begun.alias("_start"), F.col("step.s").alias("s"), F.col("step.d").alias("d"), F.lit(None).cast("long").alias("at_s")
+    )
+    # Nulls come first, so a moment follows the increments of its own second.
+    so_far = Window.partitionBy(*COUNTER_KEY, "_start").orderBy("s", "at_s").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        arrived.unionByName(moments)
+        .withColumn("value", F.sum(F.col("d").cast("decimal(19,0)")).over(so_far).cast("double"))
+        .where("at_s is not null")
+        .select("metric", "day", "at_s", "key", "value")
+    )

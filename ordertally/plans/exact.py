@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_messages
+from ordertally.functions.sums import exact_sum
 from ordertally.operators.counters import counter_deltas, running_totals
 from ordertally.plans.topic import topic_source
 from ordertally.schema import ORDER_COLUMNS
@@ -38,7 +39,7 @@ def totals_by_layer(orders: DataFrame) -> DataFrame:
     deltas = counter_deltas(orders, keep=("archived",))
 
     def part(archived: bool):
-        return F.coalesce(F.sum(F.when(F.col("archived") == archived, F.col("delta"))), F.lit(0)).cast("double")
+        return F.coalesce(exact_sum(F.when(F.col("archived") == archived, F.col("delta"))).cast("double"), F.lit(0.0))
 
     return deltas.groupBy("metric", "day", "key").agg(part(True).alias("archived"), part(False).alias("waiting"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_text, decoded_orders_sql
+from ordertally.functions.sums import exact_sum, long_sum
 from ordertally.operators import aggregates, versions
 from ordertally.operators.aggregates import ALL_ROWS_SET
 from ordertally.schema import HOURS, ITEMS, REVENUE, VIEWS, ViewSpec
@@ -285,8 +286,8 @@ def recompute_into(store: TableStore, lines: DataFrame) -> DataFrame:
             "hour",
         )
         .agg(
-            F.sum(F.when(valid, F.col("amount"))).alias("revenue_sum"),
-            F.sum(F.when(valid, F.col("quantity"))).cast("long").alias("quantity"),
+            exact_sum(F.when(valid, F.col("amount"))).alias("revenue_sum"),
+            long_sum(F.when(valid, F.col("quantity"))).alias("quantity"),
             F.count(F.when(valid, F.col("order_id"))).alias("orders"),
             F.count(F.when(valid, F.lit(1))).alias("valid_rows"),
             F.count(F.lit(1)).alias("all_rows"),

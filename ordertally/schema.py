@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 # The topic all order messages are published to.
 ORDER_TOPIC = "order_events"
+TOPIC_PARTITIONS = 3
 
 # Categories whose live counters the revenue metric reads; other categories
 # only show their batch value.

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.functions.clock import utc_date_text, utc_hour_text
 from ordertally.functions.decode import decode_text
+from ordertally.functions.sums import long_sum
 from ordertally.schema import ARCHIVE_COMMIT
 from ordertally.sources.archive import committed_lines, escape_line, read_archive_folder
 from ordertally.streaming.sinks import batch_is_written, read_batches, write_batch
@@ -112,11 +113,11 @@ def incremental_revenue(lines: DataFrame) -> DataFrame:
     """Running daily revenue and order counts from a stream of archive lines.
 
     Late events update their own older day; malformed lines are skipped.
-    The revenue sum stays an exact integer in the state and is cast on read.
+    The revenue sum stays a whole number in the state and is cast on read.
     """
     orders = decode_text(lines.select("line"), "line", []).where(F.col("reason").isNull())
     return orders.groupBy("day", "category").agg(
-        F.sum("amount").cast("long").alias("revenue_sum"), F.count("order_id").alias("orders")
+        long_sum("amount").alias("revenue_sum"), F.count("order_id").alias("orders")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.functions.decode import decode_messages
+from ordertally.functions.sums import long_sum
 from ordertally.operators.counters import counter_deltas
 from ordertally.schema import ORDER_COLUMNS, SPEED_COUNTERS
 from ordertally.streaming.sinks import latest_per_key, merge_batches, read_batches, write_batch
@@ -66,7 +67,7 @@ def running_totals_query(
 def speed_counters(records: DataFrame) -> DataFrame:
     """Running totals of all three counter families: (metric, day, key, value)."""
     deltas = counter_deltas(valid_orders(records), keep=())
-    return deltas.groupBy("metric", "day", "key").agg(F.sum("delta").cast("long").alias("value"))
+    return deltas.groupBy("metric", "day", "key").agg(long_sum("delta").alias("value"))
 
 
 def start_speed_counters(records, table_path, checkpoint, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -105,7 +106,7 @@ RUNNING = {
 def running_aggregate(records: DataFrame, kind: str) -> DataFrame:
     """Running value per (day, key) of one metric: revenue, item quantity or hourly orders."""
     key, summed = RUNNING[kind]
-    value = F.count(F.lit(1)) if summed is None else F.sum(summed)
+    value = F.count(F.lit(1)) if summed is None else long_sum(summed)
     return valid_orders(records).groupBy("day", key).agg(value.cast("long").alias("value"))
 
 
