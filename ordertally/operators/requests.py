@@ -4,6 +4,9 @@ Answers are computed once per metric for all requested days, then joined to
 the requests by day. The result side holds at most one day's metric rows
 per requested day; Spark's adaptive planner broadcasts it when its measured
 size is small and falls back to a shuffle join otherwise.
+
+Requests can also be answered each as of its own arrival, from the stored view
+versions and the increments of the live counters.
 """
 
 from __future__ import annotations
@@ -11,23 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.functions.clock import whole_seconds
+from ordertally.operators.counters import live_at
 from ordertally.operators.serving import (
     orders_per_hour_all_days,
     ranked_items_every_day,
     revenue_by_category_all_days,
 )
+from ordertally.operators.versions import versions_at
 from ordertally.schema import (
+    COUNTER_ORDERS,
+    COUNTER_QUANTITY,
+    COUNTER_REVENUE,
+    COUNTER_TTL_SECONDS,
     DEFAULT_ITEM_LIMIT,
+    HOURS,
+    ITEMS,
     KNOWN_CATEGORIES,
     METRIC_ORDERS_PER_HOUR,
     METRIC_REVENUE,
     METRIC_TOP_ITEMS,
+    REVENUE,
     SERVED_METRICS,
 )
 
+#: The counter family that each metric adds to its batch view.
+COUNTERS = {METRIC_REVENUE: COUNTER_REVENUE, METRIC_TOP_ITEMS: COUNTER_QUANTITY, METRIC_ORDERS_PER_HOUR: COUNTER_ORDERS}
+
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """``ok`` or the first failing check (metric, day, limit) per request, with parsed parameters."""
+def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``ok`` or the first failing check (metric, day, limit) per request, with parsed parameters and the columns ``keep``."""
     day_text = F.col("day")
     day_value = F.when(
         day_text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(day_text, "yyyy-MM-dd")
@@ -38,7 +54,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when((F.col("metric") == METRIC_TOP_ITEMS) & (F.col("item_limit") < 0), "limit")
         .otherwise("ok")
     )
-    checked = requests.select("request_id", "metric", day_value.alias("_day"), "item_limit", status.alias("status"))
+    checked = requests.select("request_id", "metric", day_value.alias("_day"), "item_limit", status.alias("status"), *keep)
     ok = F.col("status") == "ok"
     return checked.select(
         "request_id",
@@ -48,6 +64,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .cast("int")
         .alias("item_limit_value"),
         "metric",
+        *keep,
     )
 
 
@@ -134,3 +151,73 @@ def answer_requests(
         F.lit(None).cast("double").alias("value"),
     )
     return answered.unionByName(empty).unionByName(rejected)
+
+
+def answer_requests_at(
+    requests: DataFrame,
+    revenue_view: DataFrame,
+    item_view: DataFrame,
+    hour_view: DataFrame,
+    arrivals: DataFrame,
+    known=KNOWN_CATEGORIES,
+    ttl_seconds: int = COUNTER_TTL_SECONDS,
+) -> DataFrame:
+    """Answers as :func:`answer_requests` gives them, each as of its ``requested_at``.
+
+    A request sees the view versions published and the messages that had arrived
+    by its second, and live counters that had not ended. ``arrivals`` are the
+    increments of the expiring counters. Versions published and messages that
+    arrive later change no answer.
+    """
+    checked = validate_requests(requests, keep=("requested_at",))
+    ok = checked.where("status = 'ok'").select(
+        "request_id", "metric", F.col("day_value").alias("day"), whole_seconds(F.col("requested_at")).alias("at_s"), "item_limit_value"
+    )
+    asked = ok.select("metric", "day", "at_s").distinct()
+    moment = ("day", "at_s")
+
+    def rows(metric: str, batch: DataFrame, counter_label, zeros: DataFrame | None) -> DataFrame:
+        live = counters.where(F.col("metric") == COUNTERS[metric]).select(*moment, counter_label.alias("label"), "value")
+        layers = batch.unionByName(live.where("label is not null"))
+        if zeros is not None:
+            layers = layers.unionByName(zeros.withColumn("value", F.lit(0.0)))
+        return layers.groupBy(*moment, "label").agg(F.sum("value").alias("value")).withColumn("metric", F.lit(metric))
+
+    def moments(metric: str) -> DataFrame:
+        return asked.where(F.col("metric") == metric).select(*moment)
+
+    def batch_rows(view: DataFrame, spec, metric: str, label) -> DataFrame:
+        current = versions_at(view, spec, moments(metric))
+        return current.select(*moment, label.alias("label"), F.col(spec.measures[0]).cast("double").alias("value")).where("label is not null")
+
+    family = F.create_map(*[F.lit(x) for pair in COUNTERS.items() for x in pair])[F.col("metric")]
+    counters = live_at(arrivals, asked.select(family.alias("metric"), *moment), ttl_seconds).withColumnRenamed("key", "label")
+    key = F.col("label")
+    hour = F.when(F.col("hour").between(0, 23), F.format_string("%02d:00", "hour"))
+    answers = (
+        rows(
+            METRIC_REVENUE,
+            batch_rows(revenue_view, REVENUE, METRIC_REVENUE, F.col("category")),
+            F.when(key.isin(list(known)), key),
+            moments(METRIC_REVENUE).withColumn("label", F.explode(F.array(*[F.lit(c) for c in known]))),
+        )
+        .unionByName(rows(METRIC_TOP_ITEMS, batch_rows(item_view, ITEMS, METRIC_TOP_ITEMS, F.col("item_id")), key, None))
+        .unionByName(
+            rows(
+                METRIC_ORDERS_PER_HOUR,
+                batch_rows(hour_view, HOURS, METRIC_ORDERS_PER_HOUR, hour),
+                F.when(key.rlike("^([01][0-9]|2[0-3])$"), F.concat(key, F.lit(":00"))),
+                moments(METRIC_ORDERS_PER_HOUR).select(*moment, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).select(*moment, hour.alias("label")),
+            )
+        )
+    )
+    by_value = F.when(F.col("metric") == METRIC_TOP_ITEMS, -F.col("value")).otherwise(0.0)
+    order = Window.partitionBy("metric", *moment).orderBy(by_value, "label")
+    ranked = answers.withColumn("position", F.row_number().over(order).cast("int"))
+    within = F.col("r.position") <= F.coalesce("q.item_limit_value", "r.position")
+    same = [F.col(f"q.{c}") == F.col(f"r.{c}") for c in ("metric", *moment)]
+    answered = ok.alias("q").join(ranked.alias("r"), [*same, within], "left")
+    status = F.when(F.col("position").isNull(), "empty").otherwise("ok").alias("status")
+    missing = [F.lit(None).cast(kind).alias(name) for name, kind in (("position", "int"), ("label", "string"), ("value", "double"))]
+    rejected = checked.where("status != 'ok'").select("request_id", "status", *missing)
+    return answered.select("request_id", status, "position", "label", "value").unionByName(rejected)

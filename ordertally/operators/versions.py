@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.schema import ViewSpec
@@ -44,6 +44,18 @@ def latest_version(view: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFr
     return ordered.groupBy(*keys).agg(*[F.max_by(c, "_version").alias(c) for c in others])
 
 
+def versions_at(view: DataFrame, spec: ViewSpec, moments: DataFrame) -> DataFrame:
+    """The rows of ``view`` that were current at each of the distinct ``moments`` (day, at_s), with at_s.
+
+    A version is current from the second of its ``updated_at`` until its key's next one.
+    """
+    asked = view.join(moments.select("day").distinct(), "day", "left_semi").withColumn("_from", F.unix_seconds("updated_at"))
+    following = Window.partitionBy(*spec.keys).orderBy("updated_at", "run_id")
+    valid = asked.withColumn("_until", F.lead("_from").over(following))
+    met = valid.join(moments, "day").where("_from <= at_s and (_until is null or _until > at_s)")
+    return met.drop("_from", "_until")
+
+
 def view_rollup(view: DataFrame, spec: ViewSpec, day: dt.date) -> DataFrame:
     """Sum the current rows of one day by the view's second key column."""
     current = latest_version(view, spec.keys).where(F.col("day") == F.lit(day))

@@ -1,16 +1,26 @@
-"""One lasting store that the batch and the live jobs write and the metrics are served from."""
+"""One lasting store that the batch and the live jobs write and the metrics are served from.
+
+Batch runs publish view versions to it; the running speed layer adds the
+increments of its live counters with every micro-batch. Whoever asks for a metric
+needs nothing but the store.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.operators import serving
+from ordertally.operators.requests import answer_requests_at
 from ordertally.plans.topic import topic_source
 from ordertally.plans.views import recompute_into, seeded_store
 from ordertally.schema import (
     DEFAULT_ITEM_LIMIT,
     METRIC_ORDERS_PER_HOUR,
+    METRIC_REQUESTS,
     METRIC_REVENUE,
     METRIC_TOP_ITEMS,
     SPEED_COUNTERS,
@@ -18,30 +28,80 @@ from ordertally.schema import (
 )
 from ordertally.sources.store import TableStore
 from ordertally.sources.tables import read_table
-from ordertally.sources.topic import TopicSource, read_topic_stream
+from ordertally.sources.topic import EARLIEST, TopicSource, read_topic_stream
 from ordertally.streaming import expiring
+from ordertally.streaming.sinks import write_batch
+from ordertally.streaming.speed import AVAILABLE_NOW, Trigger
 
 
-def refresh_store(store: TableStore, lines: DataFrame, topic: TopicSource) -> None:
-    """Publish and compact the archive's views, then bring the live counters up to the topic's end.
+ARRIVALS = "speed_arrivals"
 
-    The stream keeps its checkpoint in the store, so the next run only reads
-    messages that arrived since.
+
+def start_live_counters(
+    store: TableStore, topic: TopicSource, trigger: Trigger = AVAILABLE_NOW, start=EARLIEST, compact_every: int = 60
+) -> StreamingQuery:
+    """Keep the store's live counters current from the topic.
+
+    Each micro-batch is served as soon as it is written. The job keeps its
+    checkpoint in the store, so that a restart goes on where it stopped, and folds
+    what is final every ``compact_every`` micro-batches.
     """
-    spark = store.spark
+    checkpoint = store.table_dir("speed_checkpoint")
+    records = read_topic_stream(store.spark, topic, start, checkpoint)
+    return expiring.start_expiring_counters(
+        records, store.table_dir(ARRIVALS), checkpoint, trigger, compact_every=compact_every, partitions=topic.partitions
+    )
+
+
+def live_counters(store: TableStore) -> DataFrame:
+    """The store's live counters after the last micro-batch, in the form of the counter table."""
+    counters = expiring.read_expiring_counters(store.spark, store.table_dir(ARRIVALS))
+    return counters.withColumn("batch_id", F.lit(0).cast("long")).select(*SPEED_COUNTERS.fieldNames())
+
+
+def refresh_store(store: TableStore, lines: DataFrame, topic: TopicSource) -> None:
+    """Publish and compact the archive's views, then bring the live counters up to the topic's end."""
     recompute_into(store, lines)
-    arrivals, checkpoint = store.table_dir("speed_arrivals"), store.table_dir("speed_checkpoint")
-    records = read_topic_stream(spark, topic)
-    expiring.start_expiring_counters(records, arrivals, checkpoint).awaitTermination()
-    expiring.compact_expiring_counters(spark, arrivals)
-    counters = expiring.read_expiring_counters(spark, arrivals).withColumn("batch_id", F.lit(0).cast("long"))
-    store.replace("speed_counters", counters.select(*SPEED_COUNTERS.fieldNames()))
+    start_live_counters(store, topic).awaitTermination()
+    expiring.compact_expiring_counters(store.spark, store.table_dir(ARRIVALS), topic.partitions)
+
+
+def answer_from_store(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Answer metric requests from the store alone, each as of its ``requested_at``.
+
+    Requests are answered as they arrive: their moments must not lie before the
+    last compaction of the live counters, which keeps no history.
+    """
+    views = [store.read(view.table, view.schema) for view in VIEWS]
+    return answer_requests_at(requests, *views, expiring.read_arrivals(store.spark, store.table_dir(ARRIVALS)))
+
+
+def start_answering(store: TableStore, requests: DataFrame, answers: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    """Answer a stream of metric requests (the columns of ``metric_requests``) into the batch folders of ``answers``."""
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        write_batch(answer_from_store(store, batch), answers, batch_id)
+
+    return trigger.apply(requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer)).start()
+
+
+def serve_request(
+    spark: SparkSession, store_dir: str, metric: str, day: str, item_limit: int | None = None, at: dt.datetime | None = None
+) -> DataFrame:
+    """Answer one metric request, now or as of ``at``: (status, position, label, value) in the order of position.
+
+    ``metric``, ``day`` and ``item_limit`` are taken as a client sends them; a request
+    that can't be answered gives one row with the reason as its status.
+    """
+    at = at or dt.datetime.now(dt.timezone.utc)
+    request = spark.createDataFrame([(0, at, metric, day, item_limit)], METRIC_REQUESTS)
+    return answer_from_store(TableStore(spark, store_dir), request).drop("request_id").orderBy("position")
 
 
 def served_metrics(store: TableStore, limit: int = DEFAULT_ITEM_LIMIT) -> DataFrame:
     """All three metrics of every day in the store, as (metric, day, label, value)."""
     revenue, items, hours = (store.read(view.table, view.schema) for view in VIEWS)
-    counters = store.read("speed_counters", SPEED_COUNTERS)
+    counters = live_counters(store)
 
     def rows(metric: str, served: DataFrame, label: str, value: str) -> DataFrame:
         return served.select(F.lit(metric).alias("metric"), "day", F.col(label).alias("label"), F.col(value).cast("double").alias("value"))

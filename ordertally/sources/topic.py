@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertally.schema import ORDER_TOPIC, TOPIC_RECORD
+from ordertally.schema import ORDER_TOPIC, TOPIC_PARTITIONS, TOPIC_RECORD
 from ordertally.sources.store import TableStore
 
 EARLIEST = "earliest"
@@ -26,12 +26,14 @@ class TopicSource:
     """Where the order topic lives.
 
     ``path`` names Parquet files of topic records (a folder, a file or a
-    glob). ``bootstrap_servers`` selects the Kafka source instead.
+    glob). ``bootstrap_servers`` selects the Kafka source instead. ``partitions``
+    is the topic's number of partitions.
     """
 
     path: str | None = None
     bootstrap_servers: str | None = None
     topic: str = ORDER_TOPIC
+    partitions: int = TOPIC_PARTITIONS
     kafka_options: dict = field(default_factory=dict)
 
     @property
