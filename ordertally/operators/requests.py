@@ -161,13 +161,15 @@ def answer_requests_at(
     arrivals: DataFrame,
     known=KNOWN_CATEGORIES,
     ttl_seconds: int = COUNTER_TTL_SECONDS,
+    metrics: tuple[str, ...] = SERVED_METRICS,
 ) -> DataFrame:
     """Answers as :func:`answer_requests` gives them, each as of its ``requested_at``.
 
     A request sees the view versions published and the messages that had arrived
     by its second, and live counters that had not ended. ``arrivals`` are the
     increments of the expiring counters. Versions published and messages that
-    arrive later change no answer.
+    arrive later change no answer. No request is for a metric outside ``metrics``,
+    so the views of others aren't read.
     """
     checked = validate_requests(requests, keep=("requested_at",))
     ok = checked.where("status = 'ok'").select(
@@ -175,42 +177,36 @@ def answer_requests_at(
     )
     asked = ok.select("metric", "day", "at_s").distinct()
     moment = ("day", "at_s")
+    metric, key = F.col("metric"), F.col("key")
 
-    def rows(metric: str, batch: DataFrame, counter_label, zeros: DataFrame | None) -> DataFrame:
-        live = counters.where(F.col("metric") == COUNTERS[metric]).select(*moment, counter_label.alias("label"), "value")
-        layers = batch.unionByName(live.where("label is not null"))
-        if zeros is not None:
-            layers = layers.unionByName(zeros.withColumn("value", F.lit(0.0)))
-        return layers.groupBy(*moment, "label").agg(F.sum("value").alias("value")).withColumn("metric", F.lit(metric))
-
-    def moments(metric: str) -> DataFrame:
-        return asked.where(F.col("metric") == metric).select(*moment)
-
-    def batch_rows(view: DataFrame, spec, metric: str, label) -> DataFrame:
-        current = versions_at(view, spec, moments(metric))
-        return current.select(*moment, label.alias("label"), F.col(spec.measures[0]).cast("double").alias("value")).where("label is not null")
-
-    family = F.create_map(*[F.lit(x) for pair in COUNTERS.items() for x in pair])[F.col("metric")]
-    counters = live_at(arrivals, asked.select(family.alias("metric"), *moment), ttl_seconds).withColumnRenamed("key", "label")
-    key = F.col("label")
-    hour = F.when(F.col("hour").between(0, 23), F.format_string("%02d:00", "hour"))
-    answers = (
-        rows(
-            METRIC_REVENUE,
-            batch_rows(revenue_view, REVENUE, METRIC_REVENUE, F.col("category")),
-            F.when(key.isin(list(known)), key),
-            moments(METRIC_REVENUE).withColumn("label", F.explode(F.array(*[F.lit(c) for c in known]))),
-        )
-        .unionByName(rows(METRIC_TOP_ITEMS, batch_rows(item_view, ITEMS, METRIC_TOP_ITEMS, F.col("item_id")), key, None))
-        .unionByName(
-            rows(
-                METRIC_ORDERS_PER_HOUR,
-                batch_rows(hour_view, HOURS, METRIC_ORDERS_PER_HOUR, hour),
-                F.when(key.rlike("^([01][0-9]|2[0-3])$"), F.concat(key, F.lit(":00"))),
-                moments(METRIC_ORDERS_PER_HOUR).select(*moment, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).select(*moment, hour.alias("label")),
-            )
-        )
+    def named(pairs: dict[str, str]):
+        return F.create_map(*[F.lit(x) for pair in pairs.items() for x in pair])[metric]
+
+    def batch_rows(view: DataFrame, spec, name: str, label) -> DataFrame:
+        current = versions_at(view, spec, asked.where(metric == name).select(*moment))
+        return current.select(F.lit(name).alias("metric"), *moment, label.alias("label"), F.col(spec.measures[0]).cast("double").alias("value"))
+
+    live = live_at(arrivals, asked.select(named(COUNTERS).alias("metric"), *moment), ttl_seconds)
+    live_label = (
+        F.when((metric == COUNTER_REVENUE) & key.isin(list(known)), key)
+        .when(metric == COUNTER_QUANTITY, key)
+        .when((metric == COUNTER_ORDERS) & key.rlike("^([01][0-9]|2[0-3])$"), F.concat(key, F.lit(":00")))
+    )
+    always = (
+        F.when(metric == METRIC_REVENUE, F.array(*[F.lit(c) for c in known]))
+        .when(metric == METRIC_ORDERS_PER_HOUR, F.array(*[F.lit(f"{h:02d}:00") for h in range(24)]))
     )
+    layers = live.select(
+        named({v: k for k, v in COUNTERS.items()}).alias("metric"), *moment, live_label.alias("label"), "value"
+    ).unionByName(asked.select("metric", *moment, F.explode(always).alias("label"), F.lit(0.0).alias("value")))
+    for name, view, spec, label in (
+        (METRIC_REVENUE, revenue_view, REVENUE, F.col("category")),
+        (METRIC_TOP_ITEMS, item_view, ITEMS, F.col("item_id")),
+        (METRIC_ORDERS_PER_HOUR, hour_view, HOURS, F.when(F.col("hour").between(0, 23), F.format_string("%02d:00", "hour"))),
+    ):
+        if name in metrics:
+            layers = layers.unionByName(batch_rows(view, spec, name, label))
+    answers = layers.where("label is not null").groupBy("metric", *moment, "label").agg(F.sum("value").alias("value"))
     by_value = F.when(F.col("metric") == METRIC_TOP_ITEMS, -F.col("value")).otherwise(0.0)
     order = Window.partitionBy("metric", *moment).orderBy(by_value, "label")
     ranked = answers.withColumn("position", F.row_number().over(order).cast("int"))

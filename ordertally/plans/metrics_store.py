@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.operators import serving
-from ordertally.operators.requests import answer_requests_at
+from ordertally.operators.requests import answer_requests_at, validate_requests
 from ordertally.plans.topic import topic_source
 from ordertally.plans.views import recompute_into, seeded_store
 from ordertally.schema import (
@@ -23,6 +23,7 @@ from ordertally.schema import (
     METRIC_REQUESTS,
     METRIC_REVENUE,
     METRIC_TOP_ITEMS,
+    SERVED_METRICS,
     SPEED_COUNTERS,
     VIEWS,
 )
@@ -66,21 +67,27 @@ def refresh_store(store: TableStore, lines: DataFrame, topic: TopicSource) -> No
     expiring.compact_expiring_counters(store.spark, store.table_dir(ARRIVALS), topic.partitions)
 
 
-def answer_from_store(store: TableStore, requests: DataFrame) -> DataFrame:
+def answer_from_store(store: TableStore, requests: DataFrame, metric: str | None = None, day: dt.date | None = None) -> DataFrame:
     """Answer metric requests from the store alone, each as of its ``requested_at``.
 
     Requests are answered as they arrive: their moments must not lie before the
-    last compaction of the live counters, which keeps no history.
+    last compaction of the live counters, which keeps no history. If all requests
+    are for one ``metric`` or ``day``, only its rows are read.
     """
-    views = [store.read(view.table, view.schema) for view in VIEWS]
-    return answer_requests_at(requests, *views, expiring.read_arrivals(store.spark, store.table_dir(ARRIVALS)))
+    tables = [store.read(view.table, view.schema) for view in VIEWS]
+    tables.append(expiring.read_arrivals(store.spark, store.table_dir(ARRIVALS)))
+    if day is not None:
+        tables = [table.where(F.col("day") == F.lit(day)) for table in tables]
+    return answer_requests_at(requests, *tables, metrics=SERVED_METRICS if metric is None else (metric,))
 
 
 def start_answering(store: TableStore, requests: DataFrame, answers: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Answer a stream of metric requests (the columns of ``metric_requests``) into the batch folders of ``answers``."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # each metric looks at the requests anew
         write_batch(answer_from_store(store, batch), answers, batch_id)
+        batch.unpersist()
 
     return trigger.apply(requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer)).start()
 
@@ -95,7 +102,8 @@ def serve_request(
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     request = spark.createDataFrame([(0, at, metric, day, item_limit)], METRIC_REQUESTS)
-    return answer_from_store(TableStore(spark, store_dir), request).drop("request_id").orderBy("position")
+    checked = validate_requests(request).first()
+    return answer_from_store(TableStore(spark, store_dir), request, metric, checked.day_value).drop("request_id").orderBy("position")
 
 
 def served_metrics(store: TableStore, limit: int = DEFAULT_ITEM_LIMIT) -> DataFrame:
