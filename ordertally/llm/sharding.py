@@ -7,10 +7,9 @@ that are refined where the median lies, so no documents are gathered. The tree
 is a few comparisons and is applied where the documents are.
 
 The default dimensions are the text's length, with the checksum ordering texts
-of one length, and the checksum itself. Copies of one text agree in both and
-stay in one shard, unless they alone fill a good part of a shard; then a hash of
-doc_id takes the checksum's place, so a split along either dimension can divide
-them.
+of one length, and the checksum itself. Copies of one text agree in both, so they
+lie next to each other and mostly share a shard. A hash of doc_id orders them,
+so that a split falls where the bytes say, also within a group of copies.
 
 Defined results: a null text has no bytes and the checksum of an empty one;
 every row counts by itself, so repeated rows are all placed; an empty table
@@ -31,8 +30,6 @@ from ordertally.sources.tables import table_path
 BINS = 4096
 #: A median's bin is refined until it holds no more than this share of its node, or one value.
 TOLERANCE = 0.0005
-#: Copies of a text that fill more than this share of a shard may be spread over shards.
-HEAVY = 0.25
 
 
 @dataclass
@@ -143,43 +140,37 @@ def with_measures(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"size": text_size(), "digest": text_checksum()})
 
 
-def with_dimensions(measured: DataFrame, heavy: list[int]) -> DataFrame:
-    """Add the length that the tree looks at, and deal the copies of texts with ``heavy`` digests over the digest's whole range.
-
-    The length's lower 32 bits are the digest, so that a split along it can
-    also fall between texts, or spread copies, of one length.
-    """
-    if heavy:
-        spread = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 32))
-        measured = measured.withColumn("digest", F.when(F.col("digest").isin(heavy), spread).otherwise(F.col("digest")))
-    return measured.withColumn("length", F.shiftleft("size", 32) + F.col("digest"))
+def with_dimensions(measured: DataFrame) -> DataFrame:
+    """Add the two numbers that the tree looks at: length and checksum, each followed by what orders rows that agree in it."""
+    copy = F.xxhash64("doc_id", F.lit(11))
+    return measured.withColumns(
+        {
+            "by_length": F.shiftleft("size", 32) + F.shiftleft(F.shiftright("digest", 16), 16) + F.pmod(copy, F.lit(1 << 16)),
+            "by_digest": F.shiftleft("digest", 31) + F.pmod(copy, F.lit(1 << 31)),
+        }
+    )
 
 
-def plan_shards(measured: DataFrame, shards: int) -> tuple[Split | int, list[int]]:
-    """The tree for documents with size and digest, and the digests of texts whose copies are spread."""
-    total = measured.agg(F.sum("size")).first()[0] or 0
-    least = max(1, HEAVY * total / shards)
-    # Fewer than shards / HEAVY texts can be as heavy as that.
-    copies = measured.groupBy("digest").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    heavy = [r.digest for r in copies.where((F.col("size") >= least) & (F.col("rows") > 1)).select("digest").collect()]
-    return grow_tree(with_dimensions(measured, heavy), ["length", "digest"], shards), heavy
+def plan_shards(measured: DataFrame, shards: int) -> Split | int:
+    """The tree for documents with size and digest."""
+    return grow_tree(with_dimensions(measured), ["by_length", "by_digest"], shards)
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with the column shard, from 0; a column of that name is replaced."""
     own = docs.drop("shard").columns
     packed = docs.select("doc_id", "text", F.struct(*own).alias("_row"))
-    tree, heavy = plan_shards(materialize(with_measures(packed).select("doc_id", "size", "digest"), "measures"), shards)
-    return with_dimensions(with_measures(packed), heavy).select("_row.*", _place(tree).alias("shard"))
+    tree = plan_shards(materialize(with_measures(packed).select("doc_id", "size", "digest"), "measures"), shards)
+    return with_dimensions(with_measures(packed)).select("_row.*", _place(tree).alias("shard"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Every document's place in ``shards`` shards of near-equal bytes: its shard and its slot there."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     measured = materialize(with_measures(docs).select("doc_id", "size", "digest"), "measures")
-    tree, heavy = plan_shards(measured, shards)
+    tree = plan_shards(measured, shards)
     placed = measured.withColumn("text_crc32", F.col("digest"))
-    placed = with_dimensions(placed, heavy).withColumn("shard", _place(tree))
+    placed = with_dimensions(placed).withColumn("shard", _place(tree))
     order = F.xxhash64("doc_id", F.lit(5))
     slotted = with_running_total(placed, "shard", order, F.lit(1), ["doc_id", "text_crc32"], measured.count(), "slot")
     return slotted.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

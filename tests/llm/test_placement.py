@@ -24,7 +24,16 @@ def test_many_copies_of_a_long_text_leave_shards_near_equal(spark):
     sizes = rows.text.str.len().groupby(rows.shard).sum()
     assert len(sizes) == 16 and sizes.max() < 1.1 * sizes.mean() and sizes.min() > 0.9 * sizes.mean()
     pairs = rows[~rows.text.str.startswith("copy")].groupby("text").shard
-    assert (pairs.size() == 2).all() and (pairs.nunique() == 1).all()
+    assert (pairs.size() == 2).all() and (pairs.nunique() == 2).sum() <= 15
+
+
+def test_many_groups_of_copies_leave_shards_near_equal(spark):
+    # Each group holds just under a quarter of a shard; null texts and repeated rows are among them.
+    text = F.when(F.col("id") % 64 != 0, F.repeat(F.concat(F.col("id") % 64, F.lit(" ")), (100 + F.col("id") % 64).cast("int")))
+    docs = spark.range(12800).select((F.floor(F.col("id") / 2) * 2).alias("doc_id"), text.alias("text"), F.lit(1).alias("by_length"))
+    rows = shard_documents(docs, 15).toPandas()
+    sizes = (rows.text.str.len().fillna(0) + 1).groupby(rows.shard).sum()
+    assert len(rows) == 12800 and len(sizes) == 15 and sizes.max() < 1.05 * sizes.mean() and sizes.min() > 0.95 * sizes.mean()
 
 
 def test_texts_of_one_length_are_divided(spark):
