@@ -9,6 +9,7 @@ because a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -35,6 +36,12 @@ def build_session(app_name: str = "ordertally", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
+@functools.cache
+def _private_folder() -> str:
+    """One folder for all local sessions of this process; Spark doesn't take a checkpoint folder as a setting at run time."""
+    return tempfile.mkdtemp(prefix="ordertally-")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's intermediate and output tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -42,8 +49,7 @@ def work_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder when running on a cluster")
-        root = tempfile.mkdtemp(prefix="ordertally-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _private_folder()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -25,8 +24,6 @@ def data_dir(sf: str) -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("ordertally-tests", master="local[8]", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ordertally-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
