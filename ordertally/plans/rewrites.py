@@ -24,13 +24,16 @@ TABLE = "archive_lines"
 def rewrite_archive(
     spark: SparkSession, root: str, store: TableStore | None, change: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Write the changed archive, switch readers, remove what the same store wrote before; return it read back."""
+    """Write the changed archive, switch readers, remove what the same store wrote before; return it read back.
+
+    Folders that an earlier job wrote stay on disk, unread: ``store.superseded``
+    names them. After an erasure, the store's owner has to remove them.
+    """
     store = store or TableStore(spark, new_work_dir(spark, "archive"))
     if store.current_path(TABLE) is None:
-        lines = read_table(spark, root, TABLE, missing_ok=True)
+        store.replace(TABLE, change(read_table(spark, root, TABLE, missing_ok=True)))
     else:
-        lines = store.read(TABLE, ARCHIVE_LINE)
-    store.replace(TABLE, change(lines))
+        store.rewrite(TABLE, ARCHIVE_LINE, change)
     store.remove_superseded(TABLE)
     return store.read(TABLE, ARCHIVE_LINE)
 

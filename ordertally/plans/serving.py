@@ -210,10 +210,13 @@ def replayed_counter_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_counters(store: TableStore, as_of) -> DataFrame:
     """Rewrite the counter table to its live rows at ``as_of`` as a new generation."""
-    current = ctr.current_counters(store.read("speed_counters", SPEED_COUNTERS), as_of).select(
-        *SPEED_COUNTERS.fieldNames()
-    )
-    store.replace("speed_counters", current)
+
+    def live(rows: DataFrame) -> DataFrame:
+        kept = ctr.current_counters(rows, as_of).select(*SPEED_COUNTERS.fieldNames())
+        # Filed by metric and day, so that one day's read skips the files and row groups of others.
+        return kept.repartitionByRange("metric", "day").sortWithinPartitions("metric", "day", "key")
+
+    store.rewrite("speed_counters", SPEED_COUNTERS, live)
     return store.read("speed_counters", SPEED_COUNTERS)
 
 

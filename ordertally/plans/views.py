@@ -219,12 +219,14 @@ def publish_view(store: TableStore, spec: ViewSpec, fresh: DataFrame, updated_at
 
 def compact_view(store: TableStore, spec: ViewSpec) -> DataFrame:
     """Rewrite ``spec``'s table to its current rows as a new generation; return it read back."""
-    current = versions.latest_version(store.read(spec.table, spec.schema), spec.keys).select(
-        *spec.schema.fieldNames()
-    )
-    # Views stay small at any scale (days x catalogue), so they are stored as
-    # a few files clustered by day; Parquet statistics then skip other days.
-    store.replace(spec.table, current.repartitionByRange("day").sortWithinPartitions(*spec.keys))
+
+    def current(rows: DataFrame) -> DataFrame:
+        kept = versions.latest_version(rows, spec.keys).select(*spec.schema.fieldNames())
+        # Views stay small at any scale (days x catalogue), so they are stored as
+        # a few files clustered by day; Parquet statistics then skip other days.
+        return kept.repartitionByRange("day").sortWithinPartitions(*spec.keys)
+
+    store.rewrite(spec.table, spec.schema, current)
     return store.read(spec.table, spec.schema)
 
 
