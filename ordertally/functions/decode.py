@@ -48,13 +48,10 @@ def order_amount(quantity: Column, unit_price: Column) -> Column:
     return F.try_multiply(quantity, unit_price)
 
 
-def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
-    """Decode the JSON order in column ``text`` of ``df``.
+def parse_objects(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """Parse column ``text`` once: ``keep``, the variant and ``_is_object``, true for one JSON object with nothing around it.
 
-    Returns ``keep`` columns, the order columns and ``reason``: null for a
-    usable message, else the first failing check among json, quantity,
-    unit_price, item_id, category and event_time. Unknown fields are ignored;
-    strings are JSON-unescaped and otherwise verbatim.
+    The object is the first element of the variant, which is an array.
     """
     t = F.col(text)
     # The variant parser stops after the first value. So the text is parsed as
@@ -78,9 +75,40 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
         ),
     )
     is_object = F.coalesce(F.col("_object") & (F.try_variant_get(F.col(_V), "$[1]", "string") == F.col("_mark")), F.lit(False))
-    fields = parsed.select(
+    return parsed.select(*keep, _V, is_object.alias("_is_object"))
+
+
+def top_level_fields(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """One row for every top-level field of the texts that are JSON objects: ``keep``, ``field`` and its JSON ``type``.
+
+    ``first`` is true in one row of each object; an object without fields gives that row only, with a null field.
+    """
+    objects = parse_objects(df, text, keep).where("_is_object")
+    found = objects.lateralJoin(df.sparkSession.tvf.variant_explode_outer(F.variant_get(F.col(_V), "$[0]", "variant").outer()))
+    kind = F.schema_of_variant("value")
+    json_type = (
+        F.when(kind == "STRING", "string")
+        .when((kind == "BIGINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")
+        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), "fraction")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+    )
+    return found.select(*keep, F.col("key").alias("field"), json_type.alias("type"), (F.coalesce("pos", F.lit(0)) == 0).alias("first"))
+
+
+def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """Decode the JSON order in column ``text`` of ``df``.
+
+    Returns ``keep`` columns, the order columns and ``reason``: null for a
+    usable message, else the first failing check among json, quantity,
+    unit_price, item_id, category and event_time. Unknown fields are ignored;
+    strings are JSON-unescaped and otherwise verbatim.
+    """
+    fields = parse_objects(df, text, keep).select(
         *keep,
-        is_object.alias("_is_object"),
+        "_is_object",
         F.try_variant_get(F.col(_V), "$[0].order_id", "string").alias("order_id"),
         F.try_variant_get(F.col(_V), "$[0].user_id", "string").alias("user_id"),
         _typed("$[0].item_id", "STRING", "string").alias("item_id"),
@@ -111,11 +139,6 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
     )
 
 
-def message_text(value: Column) -> Column:
-    """The message bytes as text, with each invalid UTF-8 sequence replaced by U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
-
-
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Decode topic records (binary ``value``) into order columns plus ``reason``.
 

@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.functions.decode import top_level_fields
 from ordertally.functions.sums import exact_sum
+from ordertally.session import materialize
 
 from ordertally.schema import KNOWN_CATEGORIES
 
@@ -72,6 +74,40 @@ def partition_inventory(decoded_lines: DataFrame) -> DataFrame:
     )
 
 
+def schema_history(lines: DataFrame) -> DataFrame:
+    """Which fields and JSON types the archived objects carry, and between which folder dates.
+
+    The type ``missing`` counts the objects that lack a field which others have,
+    so the lines of a field add up to the number of objects. Numbers of more than
+    38 digits count as fractions. An object that names a field twice is no valid
+    one and isn't counted.
+
+    The archive is parsed once, to counts per date; the rest works on those.
+    """
+    counts = top_level_fields(lines, "line", ["dt"]).groupBy("dt", "field", "type").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("first").alias("objects")
+    )
+    counts = materialize(counts, "fields-by-date")
+    found = counts.where("field is not null").drop("objects")
+    objects = counts.groupBy("dt").agg(F.sum("objects").alias("lines")).collect()  # one row per date
+    dates = [F.struct(F.lit(r.dt).alias("dt"), F.lit(r.lines).alias("lines")) for r in objects]
+    if not dates:
+        return found.select("field", "type", "lines", F.col("dt").alias("first_dt"), F.col("dt").alias("last_dt"))
+    everywhere = found.select("field").distinct().select("field", F.explode(F.array(*dates)).alias("all"))
+    carried = found.groupBy("field", "dt").agg(F.sum("lines").alias("carried"))
+    missing = (
+        everywhere.select("field", "all.dt", "all.lines")
+        .join(carried, ["field", "dt"], "left")
+        .select("dt", "field", F.lit("missing").alias("type"), (F.col("lines") - F.coalesce("carried", F.lit(0))).alias("lines"))
+        .where("lines > 0")
+    )
+    return (
+        found.unionByName(missing)
+        .groupBy("field", "type")
+        .agg(F.sum("lines").alias("lines"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    )
+
+
 def _hour_key(ts: dt.datetime) -> str:
     return ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H")
 

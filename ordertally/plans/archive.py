@@ -104,6 +104,11 @@ def approx_top_items_history(spark: SparkSession, root: str, k: int = 20, eps: f
     return topk.top_items_approx(scan(archive_lines(spark, root)), k, eps)
 
 
+def archive_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types of archived messages with the dates they occur on, to notice a changed producer."""
+    return archive_reports.schema_history(archive_lines(spark, root))
+
+
 def compact_archive(store: TableStore, lines: DataFrame, max_lines: int = 1_000_000) -> DataFrame:
     """Rewrite archive lines into few large gzip files per folder; return what readers of the store then see."""
     store.replace_by("orders", lambda path: write_archive_folder(lines, path, max_lines))

@@ -30,8 +30,9 @@ SELECT "partition", "offset", order_id, user_id, item_id, category, quantity, un
 FROM ({DECODED_MESSAGES_SQL}) WHERE text IS NOT NULL AND reason IS NULL
 """
 
-QUARANTINE_REASONS_SQL = f"""
-SELECT "partition", "offset", CASE WHEN text IS NULL THEN 'encoding' ELSE reason END AS reason
+# The text of messages that are valid UTF-8; of others, Spark's replacement characters have no equal there.
+QUARANTINE_BAD_ORDERS_SQL = f"""
+SELECT "partition", "offset", text AS value, CASE WHEN text IS NULL THEN 'encoding' ELSE reason END AS reason
 FROM ({DECODED_MESSAGES_SQL}) WHERE text IS NULL OR reason IS NOT NULL
 """
 

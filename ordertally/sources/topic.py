@@ -8,6 +8,7 @@ yield the same columns, so every downstream job is source-agnostic.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,12 +62,24 @@ def _start_filter(start) -> Column | None:
     raise ValueError(f"unknown start {start!r}")
 
 
-def _kafka_reader(reader, source: TopicSource, starting_offsets: str):
+def starting_offsets(source: TopicSource, start) -> str:
+    """``start`` as the broker takes it: a map names every partition, -2 standing for its earliest message."""
+    if start is None:
+        return EARLIEST
+    if isinstance(start, dict):
+        first = {str(p): int(start.get(p, -2)) for p in sorted({*range(source.partitions), *start})}
+        return json.dumps({source.topic: first})
+    if start in (EARLIEST, LATEST):
+        return start
+    raise ValueError(f"unknown start {start!r}")
+
+
+def _kafka_reader(reader, source: TopicSource, start):
     r = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", source.bootstrap_servers)
         .option("subscribe", source.topic)
-        .option("startingOffsets", starting_offsets)
+        .option("startingOffsets", starting_offsets(source, start))
         # Lost data or broker errors stop the job; reaching the end of a partition does not.
         .option("failOnDataLoss", "true")
     )
@@ -93,9 +106,11 @@ def read_topic(spark: SparkSession, source: TopicSource, start=EARLIEST) -> Data
     earliest offset.
     """
     if source.is_kafka:
-        df = _kafka_reader(spark.read, source, EARLIEST).option("endingOffsets", LATEST).load().select(*TOPIC_RECORD.fieldNames())
-    else:
-        df = spark.read.schema(TOPIC_RECORD).parquet(source.path)
+        # A batch can't start at the latest message; it has nothing to read there.
+        reader = _kafka_reader(spark.read, source, EARLIEST if start == LATEST else start).option("endingOffsets", LATEST)
+        df = reader.load().select(*TOPIC_RECORD.fieldNames())
+        return df.where(F.lit(False)) if start == LATEST else df
+    df = spark.read.schema(TOPIC_RECORD).parquet(source.path)
     if start == LATEST:
         return df.where(F.lit(False))
     cond = _start_filter(start)
@@ -118,12 +133,10 @@ def read_topic_stream(
     offsets, partitions that it leaves out start at their earliest message.
     """
     if source.is_kafka:
-        r = _kafka_reader(spark.readStream, source, LATEST if start == LATEST else EARLIEST)
+        r = _kafka_reader(spark.readStream, source, start)
         if max_offsets_per_trigger:
             r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-        df = r.load().select(*TOPIC_RECORD.fieldNames())
-        cond = None if start == LATEST else _start_filter(start)
-        return df if cond is None else df.where(cond)
+        return r.load().select(*TOPIC_RECORD.fieldNames())
     r = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
