@@ -86,9 +86,12 @@ def top_level_fields(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]
     objects = parse_objects(df, text, keep).where("_is_object")
     found = objects.lateralJoin(df.sparkSession.tvf.variant_explode_outer(F.variant_get(F.col(_V), "$[0]", "variant").outer()))
     kind = F.schema_of_variant("value")
+    # The parser drops trailing zeros of fractions, and integers that fit one are longs. So a whole decimal
+    # within a long was written with a fraction; one beyond it is taken for an integer.
+    beyond_long = F.try_variant_get("value", "$", "bigint").isNull()
     json_type = (
         F.when(kind == "STRING", "string")
-        .when((kind == "BIGINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")
+        .when((kind == "BIGINT") | (kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & beyond_long), "integer")
         .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), "fraction")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind == "VOID", "null")
