@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.schema import ORDER_COLUMNS
+from ordertally.schema import ORDER_COLUMNS, ORDER_FIELDS
 
 _V = "_order_variant"
 
@@ -101,14 +101,22 @@ def top_level_fields(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]
     return found.select(*keep, F.col("key").alias("field"), json_type.alias("type"), (F.coalesce("pos", F.lit(0)) == 0).alias("first"))
 
 
-def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
+def _other_fields() -> Column:
+    """The fields of a parsed message that orders have no column for, as one JSON object; null if there are none."""
+    fields = F.map_filter(F.try_variant_get(F.col(_V), "$[0]", "map<string,variant>"), lambda name, _: ~name.isin(*ORDER_FIELDS))
+    return F.when(F.size(fields) > 0, F.to_json(fields))
+
+
+def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...], others: bool = False) -> DataFrame:
     """Decode the JSON order in column ``text`` of ``df``.
 
     Returns ``keep`` columns, the order columns and ``reason``: null for a
     usable message, else the first failing check among json, quantity,
-    unit_price, item_id, category and event_time. Unknown fields are ignored;
+    unit_price, item_id, category and event_time. Unknown fields are ignored, or
+    with ``others`` kept as JSON text in a column ``other`` before ``reason``;
     strings are JSON-unescaped and otherwise verbatim.
     """
+    other = ["other"] if others else []
     fields = parse_objects(df, text, keep).select(
         *keep,
         "_is_object",
@@ -119,6 +127,7 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
         _typed("$[0].quantity", "BIGINT", "bigint").alias("quantity"),
         _typed("$[0].unit_price", "BIGINT", "bigint").alias("unit_price"),
         _typed("$[0].event_time", "STRING", "string").alias("event_time"),
+        *[_other_fields().alias(c) for c in other],
     )
     with_time = fields.select(
         "*",
@@ -138,12 +147,13 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
         *keep,
         *[F.col(c) for c in ORDER_COLUMNS if c != "amount"],
         order_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
+        *other,
         reason.alias("reason"),
     )
 
 
-def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """Decode topic records (binary ``value``) into order columns plus ``reason``.
+def decode_messages(messages: DataFrame, keep=("partition", "offset"), others: bool = False) -> DataFrame:
+    """Decode topic records (binary ``value``) into order columns plus ``reason``, like :func:`decode_text`.
 
     A value that is not valid UTF-8 is rejected with reason ``encoding``
     before any parsing; its text is returned with replacement characters.
@@ -156,11 +166,12 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFr
         F.is_valid_utf8(F.col("_raw_text")).alias("_utf8"),
         F.make_valid_utf8(F.col("_raw_text")).alias("value_text"),
     )
-    decoded = decode_text(raw, "value_text", [*keep, "_utf8", "value_text"])
+    decoded = decode_text(raw, "value_text", [*keep, "_utf8", "value_text"], others)
     return decoded.select(
         *keep,
         "value_text",
         *ORDER_COLUMNS,
+        *(["other"] if others else []),
         F.when(~F.col("_utf8"), "encoding").otherwise(F.col("reason")).alias("reason"),
     )
 

@@ -13,25 +13,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.functions.decode import decode_messages
+from ordertally.functions.decode import decode_messages, decode_text
 from ordertally.functions.sums import exact_sum
 from ordertally.operators.counters import counter_deltas, running_totals
 from ordertally.plans.topic import topic_source
-from ordertally.schema import ORDER_COLUMNS
-from ordertally.sources.archive import committed_lines, read_archive_folder, scan_archive
+from ordertally.sources.archive import committed_lines, read_archive_folder
 from ordertally.sources.tables import read_table
 from ordertally.sources.topic import TopicSource, read_topic
 from ordertally.streaming.archiver import read_commits
 
 
-def exact_orders(archive: DataFrame, commits: DataFrame, topic: DataFrame) -> DataFrame:
-    """Valid orders of both sources, each message taken from exactly one of them; ``archived`` tells from which."""
-    archived = scan_archive(committed_lines(archive, commits)).select(*ORDER_COLUMNS, F.lit(True).alias("archived"))
+def archived_orders(archive: DataFrame, files: DataFrame, others: bool = False) -> DataFrame:
+    """Valid orders in the committed ``files`` (dt, hour, file) of the archive."""
+    decoded = decode_text(committed_lines(archive, files).select("line"), "line", [], others)
+    return decoded.where("reason is null").drop("reason")
+
+
+def waiting_orders(topic: DataFrame, commits: DataFrame, others: bool = False) -> DataFrame:
+    """Valid orders of the topic that no committed file holds."""
     # One row for each partition of the topic.
     through = commits.groupBy("partition").agg(F.max("last_offset").alias("_through"))
     rest = topic.join(F.broadcast(through), "partition", "left").where("_through is null or offset > _through")
-    recent = decode_messages(rest, keep=()).where("reason is null").select(*ORDER_COLUMNS, F.lit(False).alias("archived"))
-    return archived.unionByName(recent)
+    return decode_messages(rest, (), others).where("reason is null").drop("reason", "value_text")
+
+
+def exact_orders(archive: DataFrame, commits: DataFrame, topic: DataFrame) -> DataFrame:
+    """Valid orders of both sources, each message taken from exactly one of them; ``archived`` tells from which."""
+    archived = archived_orders(archive, commits).withColumn("archived", F.lit(True))
+    return archived.unionByName(waiting_orders(topic, commits).withColumn("archived", F.lit(False)))
 
 
 def totals_by_layer(orders: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def totals_by_layer(orders: DataFrame) -> DataFrame:
 
 def merge_archive_and_topic(spark: SparkSession, archive_path: str, topic: TopicSource) -> DataFrame:
     """Exact totals of both layers from an archive written by the archiver, its commit log and the topic."""
-    lines = read_archive_folder(spark, archive_path).withColumn("line_no", F.lit(None).cast("int"))
+    lines = read_archive_folder(spark, archive_path)
     return totals_by_layer(exact_orders(lines, read_commits(spark, archive_path), read_topic(spark, topic)))
 
 
