@@ -11,10 +11,10 @@ battery of tests in each encoding that fits them:
 
 A string that no test rejects may still be ordinary text by luck, above all a
 short one. So each gets the probability that ordinary text, whose characters
-mostly stay within capitals, small letters or digits, looks as random; longer
-strings can reach smaller ones. Over all texts together, the Benjamini-Hochberg
-rule then admits as many strings as keeps the expected share of false ones
-under a given rate.
+mostly stay within capitals, small letters or digits, looks as random in one of the
+encodings tried; longer strings can reach smaller ones. Over all texts together, the
+Benjamini-Hochberg rule then admits as many strings as keeps the expected share of
+false ones under a given rate. Strings that a test rejected count there too.
 
 Defined results: a null text is an empty one and has no spans; rows are never
 merged. Positions count code points, ends are exclusive.
@@ -25,6 +25,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -58,69 +60,91 @@ SAME_CLASS = 0.9
 FALSE_DISCOVERY_RATE = 0.01
 #: Probabilities are counted in steps of a hundredth of a natural logarithm, up to this many.
 STEPS = 20_000
-
-
-def _both_sides(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2))
-
-
-def uniformity(values: np.ndarray, size: int) -> float:
-    """Chance that equally likely characters are spread as unevenly (chi-squared, by the cube-root approximation)."""
-    expected = len(values) / size
-    chi = float(((np.bincount(values, minlength=size) - expected) ** 2).sum() / expected)
-    free = size - 1
-    spread = 2 / (9 * free)
-    return 0.5 * math.erfc(((chi / free) ** (1 / 3) - 1 + spread) / math.sqrt(2 * spread))
-
-
-def runs(values: np.ndarray, size: int) -> float:
-    """Chance that independent characters change between the alphabet's halves as seldom or as often."""
-    high = values >= size // 2
-    a, b = int(high.sum()), int((~high).sum())
-    if not a or not b:
-        return 2.0 ** (1 - len(values))
-    n = a + b
-    mean = 1 + 2 * a * b / n
-    spread = (mean - 1) * (mean - 2) / (n - 1)
-    return _both_sides((1 + int((high[1:] != high[:-1]).sum()) - mean) / math.sqrt(spread)) if spread > 0 else 1.0
-
-
-def serial_correlation(values: np.ndarray) -> float:
-    """Chance that independent characters follow each other as closely."""
-    x = values - values.mean()
-    total = float(x @ x)
-    return _both_sides(float(x[1:] @ x[:-1]) / total * math.sqrt(len(x))) if total else 0.0
-
-
-def _class(c: str) -> int:
-    return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
-
-
-_CLASS_SIZE = (26, 26, 10, 4)
-
-
-def ordinary_log_chance(text: str, size: int) -> float:
-    """Logarithm of a bound on the chance that ordinary text favours an alphabet of ``size`` as much as this does."""
-    total = 0.0
-    kinds = [_class(c) for c in text]
-    for before, now in zip(kinds[:-1], kinds[1:], strict=True):
-        ordinary = SAME_CLASS / _CLASS_SIZE[now] if before == now else (1 - SAME_CLASS) / (66 - _CLASS_SIZE[before])
-        total += math.log(ordinary * size)
-    return min(0.0, total)
-
-
-def random_log_chance(text: str) -> float | None:
-    """Log chance of an ordinary origin under the best encoding in which ``text`` passes as random; None if it passes in none."""
-    best = None
-    for letters in ALPHABETS.values():
-        values = np.array([letters.find(c) for c in text])
-        if values.min() < 0:
-            continue
-        size = len(letters)
-        if min(uniformity(values, size), runs(values, size), serial_correlation(values)) >= REJECT:
-            chance = ordinary_log_chance(text, size)
-            best = chance if best is None else min(best, chance)
-    return best
+#: Characters of candidates that are tested together.
+TOGETHER = 500_000
+
+_CODES = {name: np.array([letters.find(chr(c)) for c in range(256)]) for name, letters in ALPHABETS.items()}
+#: Small letters, capitals, digits and the rest, and how many characters each class has.
+_CLASS = np.array([0 if chr(c).islower() else 1 if chr(c).isupper() else 2 if chr(c).isdigit() else 3 for c in range(256)])
+_CLASS_SIZE = np.array([26, 26, 10, 4])
+
+
+@dataclass
+class Strings:
+    """Strings laid end to end: a value for each character, and the length of each string."""
+
+    values: np.ndarray
+    lengths: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+    def sums(self, x: np.ndarray) -> np.ndarray:
+        """The sum of ``x`` over the characters of each string."""
+        return np.add.reduceat(x, self.starts)
+
+    def pair_sums(self, x: np.ndarray) -> np.ndarray:
+        """The sum over each string of ``x``, which has a value for every two neighbouring characters."""
+        x = np.concatenate([[0], x])
+        x[self.starts] = 0
+        return self.sums(x)
+
+
+def uniformity(s: Strings, size: int) -> np.ndarray:
+    """How far the characters are from equally likely, in standard deviations (chi-squared, by the cube-root approximation)."""
+    n = len(s.lengths)
+    counts = np.bincount(np.repeat(np.arange(n) * size, s.lengths) + s.values, minlength=n * size).reshape(n, size)
+    expected = s.lengths / size
+    chi = ((counts - expected[:, None]) ** 2).sum(axis=1) / expected
+    spread = 2 / (9 * (size - 1))
+    return ((chi / (size - 1)) ** (1 / 3) - 1 + spread) / math.sqrt(spread)
+
+
+def runs(s: Strings, size: int) -> np.ndarray:
+    """How far changes between the alphabet's halves are from as many as chance makes, in standard deviations."""
+    high = s.values >= size // 2
+    a = s.sums(high.astype(np.int64))
+    mean = 1 + 2 * a * (s.lengths - a) / s.lengths
+    spread = (mean - 1) * (mean - 2) / (s.lengths - 1)
+    changes = 1 + s.pair_sums((high[1:] != high[:-1]).astype(np.int64))
+    # Characters of one half only are no chance.
+    return np.divide(np.abs(changes - mean), np.sqrt(np.maximum(spread, 0)), out=np.full(len(a), np.inf), where=spread > 0)
+
+
+def serial_correlation(s: Strings) -> np.ndarray:
+    """How far characters are from independent of the one before, in standard deviations."""
+    x = s.values - np.repeat(s.sums(s.values) / s.lengths, s.lengths)
+    total = s.sums(x * x)
+    return np.divide(np.abs(s.pair_sums(x[1:] * x[:-1])) * np.sqrt(s.lengths), total, out=np.full(len(total), np.inf), where=total > 0)
+
+
+def passes(s: Strings, size: int) -> np.ndarray:
+    """Whether no test rejects that a string's characters are random ones of an alphabet of ``size``."""
+    one_side, both_sides = (NormalDist().inv_cdf(1 - p) for p in (REJECT, REJECT / 2))
+    return (uniformity(s, size) <= one_side) & (runs(s, size) <= both_sides) & (serial_correlation(s) <= both_sides)
+
+
+def random_log_chances(words: list[str]) -> np.ndarray:
+    """Log chance of an ordinary origin under the best encoding in which a word passes as random; NaN if it passes in none."""
+    text = np.frombuffer("".join(words).encode("ascii"), np.uint8)
+    lengths = np.array([len(w) for w in words])
+    kinds = Strings(_CLASS[text], lengths)
+    before, now = kinds.values[:-1], kinds.values[1:]
+    ordinary = np.where(before == now, SAME_CLASS / _CLASS_SIZE[now], (1 - SAME_CLASS) / (66 - _CLASS_SIZE[before]))
+    ordinary = kinds.pair_sums(np.log(ordinary))
+    best, tried = np.full(len(words), np.nan), np.zeros(len(words))
+    for name, letters in ALPHABETS.items():
+        values = _CODES[name][text]
+        fits = np.logical_and.reduceat(values >= 0, kinds.starts)
+        tried += fits
+        if fits.any():
+            passed = fits.copy()
+            passed[fits] = passes(Strings(values[np.repeat(fits, lengths)], lengths[fits]), len(letters))
+            # A bound on the chance that ordinary text favours this alphabet as much as the word does.
+            chance = np.where(passed, ordinary + (lengths - 1) * math.log(len(letters)), np.nan)
+            best = np.fmin(best, chance)
+    return np.minimum(best + np.log(np.maximum(tried, 1)), 0)
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -131,20 +155,23 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def random_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
-    """Start, kind, end and log chance of strings that pass as random and touch no known span."""
-    found = []
-    for m in CANDIDATE.finditer(text):
-        a, b = m.span()
-        word = m[0]
-        if word.isalpha() and (word.islower() or word[1:].islower()) or any(a < end and start < b for start, _, end in known):
-            continue
-        if (chance := random_log_chance(word)) is not None:
-            found.append((a, 3, b, chance))
-    return found
+def random_spans(text: str, known: list[tuple[int, int, int]]) -> tuple[int, list[tuple[int, int, int, float]]]:
+    """How many strings that touch no known span were tested, and start, kind, end and log chance of those that pass as random."""
+    spans = np.array([m.span() for m in CANDIDATE.finditer(text)], dtype=np.int64).reshape(-1, 2)
+    if known:
+        starts, ends = np.array([k[0] for k in known]), np.maximum.accumulate([k[2] for k in known])
+        earlier = np.searchsorted(starts, spans[:, 1])  # known spans that start before the end of each string
+        spans = spans[(earlier == 0) | (ends[earlier - 1] <= spans[:, 0])]
+    found, part = [], np.cumsum(spans[:, 1] - spans[:, 0]) // TOGETHER
+    for some in np.split(spans, np.flatnonzero(np.diff(part)) + 1):
+        if len(some):
+            chances = random_log_chances([text[a:b] for a, b in some.tolist()])
+            found += [(a, 3, b, c) for (a, b), c in zip(some.tolist(), chances.tolist(), strict=True) if c == c]
+    return len(spans), found
 
 
 _SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("chance", pa.float64())])
+_SCANNED = "doc_id long, spans array<struct<start: long, kind: int, end: long, chance: double>>, tested long"
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,37 +181,38 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = pc.match_substring_regex(texts, "(password|passwd|secret|token|api_?key)[\"']? *[:=]", ignore_case=True)
         long = pc.match_substring_regex(texts, "[A-Za-z0-9+/_-]{%d}" % SHORTEST_RANDOM)
         spans: list[list[dict]] = [[]] * batch.num_rows
+        tested = np.zeros(batch.num_rows, dtype=np.int64)
         for i in np.flatnonzero(pc.or_(named, long).to_numpy(zero_copy_only=False)).tolist():
             text = texts[i].as_py()
             known = known_spans(text)
-            found = [(*x, None) for x in known] + random_candidates(text, known)
-            spans[i] = [dict(zip(("start", "kind", "end", "chance"), x, strict=True)) for x in sorted(found, key=lambda x: x[:2])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN))], names=["doc_id", "spans"])
+            tested[i], random = random_spans(text, known)
+            found = sorted([(*x, None) for x in known] + random, key=lambda x: x[:2])
+            spans[i] = [dict(zip(("start", "kind", "end", "chance"), x, strict=True)) for x in found]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(tested)], names=["doc_id", "spans", "tested"])
 
 
-def discovery_limit(chances: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> float:
-    """The largest log chance to admit by the Benjamini-Hochberg rule, from a column ``chance`` of all candidates.
+def discovery_limit(chances: DataFrame, tested: int, rate: float = FALSE_DISCOVERY_RATE) -> float:
+    """The largest log chance to admit by the Benjamini-Hochberg rule among ``tested`` strings.
 
-    Chances are counted in steps, so no more than a fixed number of counts leaves the executors.
+    ``chances`` has a column ``chance`` for those that passed. Chances are counted in
+    steps, so no more than a fixed number of counts leaves the executors.
     """
     step = F.least(F.floor(-100 * F.col("chance")), F.lit(STEPS)).alias("step")
     counts = {row.step: row["count"] for row in chances.groupBy(step).count().collect()}
-    total, admitted, limit = sum(counts.values()), 0, -math.inf
+    admitted, limit = 0, -math.inf
     for s in sorted(counts, reverse=True):
         admitted += counts[s]
-        if -s / 100 <= math.log(admitted * rate / total):
+        if -s / 100 <= math.log(admitted * rate / tested):
             limit = -s / 100
     return limit
 
 
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """doc_id and spans (start, kind as a number in KINDS, end, chance) of every row of ``docs``."""
-    scanned = materialize(
-        docs.select("doc_id", "text").mapInArrow(_scan, "doc_id long, spans array<struct<start: long, kind: int, end: long, chance: double>>"),
-        "secret-spans",
-    )
-    limit = discovery_limit(scanned.select(F.explode("spans").alias("s")).select("s.chance").where("chance is not null"), rate)
-    return scanned.withColumn("spans", F.filter("spans", lambda s: s.chance.isNull() | (s.chance <= limit)))
+    scanned = materialize(docs.select("doc_id", "text").mapInArrow(_scan, _SCANNED), "secret-spans")
+    tested = scanned.agg(F.sum("tested").alias("tested")).first().tested
+    limit = discovery_limit(scanned.select(F.explode("spans").alias("s")).select("s.chance").where("chance is not null"), tested, rate)
+    return scanned.select("doc_id", F.filter("spans", lambda s: s.chance.isNull() | (s.chance <= limit)).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:
