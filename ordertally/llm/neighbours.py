@@ -38,7 +38,8 @@ MEETS = 24
 BEAM, STRIDE = 512, 32
 QUERY_BLOCK = 512
 
-_CELL = "cell long, ids binary, light binary, near binary, home binary, likeness binary"
+#: A cell's vectors are kept in 16 bits, each divided by its largest component, which ``top`` holds.
+_CELL = "cell long, ids binary, light binary, top binary, near binary, home binary, likeness binary"
 
 
 def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
@@ -74,14 +75,15 @@ def _keep_best(near: np.ndarray, home: np.ndarray, likeness: np.ndarray) -> tupl
     best = np.argsort(-likeness, axis=1, kind="stable")[:, :NEIGHBOURS]
     likeness = np.take_along_axis(likeness, best, axis=1)
     there = likeness > -np.inf
-    return np.where(there, np.take_along_axis(near, best, axis=1), -1), np.where(there, np.take_along_axis(home, best, axis=1), -1), likeness.astype(np.float32)
+    return np.where(there, np.take_along_axis(near, best, axis=1), -1), np.where(there, np.take_along_axis(home, best, axis=1), -1), likeness
 
 
-def _meet(ids: np.ndarray, own: np.ndarray, others: list[tuple[int, np.ndarray, np.ndarray]], before: tuple | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _meet(ids: np.ndarray, own: np.ndarray, others: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], before: tuple | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbours of one cell's vectors after it has seen other cells."""
     near, home, likeness = ([x] for x in before) if before else ([], [], [])
-    for cell, their_ids, theirs in others:
-        like = own @ theirs.T
+    for cell, their_ids, theirs, top in others:
+        # The own vector's largest component would change all its products alike.
+        like = (own @ theirs.T) * top
         like[ids[:, None] == their_ids[None, :]] = -np.inf
         best = np.argsort(-like, axis=1, kind="stable")[:, :NEIGHBOURS]
         found = np.take_along_axis(like, best, axis=1)
@@ -94,10 +96,12 @@ def _meet(ids: np.ndarray, own: np.ndarray, others: list[tuple[int, np.ndarray,
 def _first_cell(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("id")
     ids = rows.column("id").to_numpy()
-    light = np.stack(rows.column("v").to_numpy()).astype(np.float16)
+    exact = np.stack(rows.column("v").to_numpy())
+    top = np.abs(exact).max(axis=1)
+    light = (exact / top[:, None]).astype(np.float16)
     cell, own = rows.column("cell")[0].as_py(), light.astype(np.float32)
-    near, home, likeness = _meet(ids, own, [(cell, ids, own)], None)
-    return pa.Table.from_batches([_blobs([(cell, ids.tobytes(), light.tobytes(), near.tobytes(), home.tobytes(), likeness.tobytes())], _CELL)])
+    near, home, likeness = _meet(ids, own, [(cell, ids, own, top)], None)
+    return pa.Table.from_batches([_blobs([(cell, ids.tobytes(), light.tobytes(), top.tobytes(), near.tobytes(), home.tobytes(), likeness.tobytes())], _CELL)])
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +121,13 @@ def _improve(cells: pa.Table, met: pa.Table) -> pa.Table:
     ids = _array(row["ids"], np.int64)
     own = _array(row["light"], np.float16).reshape(len(ids), -1).astype(np.float32)
     others = []
-    for cell, their_ids, light in zip(met.column("other").to_pylist(), met.column("their_ids"), met.column("theirs"), strict=True):
+    for cell, their_ids, light, top in zip(met.column("other").to_pylist(), met.column("their_ids"), met.column("theirs"), met.column("their_top"), strict=True):
         their_ids = _array(their_ids, np.int64)
-        others.append((cell, their_ids, _array(light, np.float16).reshape(len(their_ids), -1).astype(np.float32)))
-    before = tuple(_array(row[n], t).reshape(len(ids), -1) for n, t in (("near", np.int64), ("home", np.int64), ("likeness", np.float32)))
+        theirs = _array(light, np.float16).reshape(len(their_ids), -1).astype(np.float32)
+        others.append((cell, their_ids, theirs, _array(top, np.float64)))
+    before = tuple(_array(row[n], t).reshape(len(ids), -1) for n, t in (("near", np.int64), ("home", np.int64), ("likeness", np.float64)))
     near, home, likeness = _meet(ids, own, others, before)
-    return pa.Table.from_batches([_blobs([(row["cell"], row["ids"], row["light"], near.tobytes(), home.tobytes(), likeness.tobytes())], _CELL)])
+    return pa.Table.from_batches([_blobs([(row["cell"], row["ids"], row["light"], row["top"], near.tobytes(), home.tobytes(), likeness.tobytes())], _CELL)])
 
 
 def _arbitrary_cells(cells: DataFrame, count: int) -> DataFrame:
@@ -153,7 +158,7 @@ def build_graph(placed: DataFrame, count: int) -> DataFrame:
     cells = materialize(placed.select("cell", "id", "v").groupBy("cell").applyInArrow(_first_cell, _CELL), "vector-cells")
     for step in range(ROUNDS + 1):
         chosen = materialize(_cells_of_neighbours(cells) if step else _arbitrary_cells(cells, count), "cells-to-meet")
-        met = chosen.join(cells.select(F.col("cell").alias("other"), F.col("ids").alias("their_ids"), F.col("light").alias("theirs")), "other")
+        met = chosen.join(cells.select(F.col("cell").alias("other"), F.col("ids").alias("their_ids"), F.col("light").alias("theirs"), F.col("top").alias("their_top")), "other")
         cells = materialize(cells.groupBy("cell").cogroup(met.groupBy("cell")).applyInArrow(_improve, _CELL), "vector-cells")
     return cells
 
@@ -197,13 +202,13 @@ def _walk(count: int):
         both = np.unique(np.r_[source * len(ids) + target, target * len(ids) + source])
         source, target = np.divmod(both, len(ids))
         edges = np.split(target, np.searchsorted(source, np.arange(1, len(ids))))
-        light = exact.astype(np.float32)
+        light = (exact / np.abs(exact).max()).astype(np.float32)
         spread = np.arange(0, len(ids), max(1, len(ids) // BEAM))
         rows = []
         for query_id, v in zip(queries.column("id").to_pylist(), queries.column("v").to_numpy(), strict=True):
             own = int(np.searchsorted(ids, query_id))
             start = np.union1d(spread, edges[own]) if own < len(ids) and ids[own] == query_id else spread
-            found = search(light, edges, v.astype(np.float32), start)
+            found = search(light, edges, (v / np.abs(v).max()).astype(np.float32), start)
             found = found[ids[found] != query_id]
             score = exact[found] @ v
             best = np.lexsort((ids[found], -score))[:count]
