@@ -25,11 +25,11 @@ from ordertally.schema import (
     METRIC_TOP_ITEMS,
     SERVED_METRICS,
     SPEED_COUNTERS,
-    VIEWS,
 )
 from ordertally.sources.store import TableStore
 from ordertally.sources.tables import read_table
 from ordertally.sources.topic import EARLIEST, TopicSource, read_topic_stream
+from ordertally.sources.view_runs import read_views
 from ordertally.streaming import expiring
 from ordertally.streaming.sinks import write_batch
 from ordertally.streaming.speed import AVAILABLE_NOW, Trigger
@@ -74,7 +74,7 @@ def answer_from_store(store: TableStore, requests: DataFrame, metric: str | None
     last compaction of the live counters, which keeps no history. If all requests
     are for one ``metric`` or ``day``, only its rows are read.
     """
-    tables = [store.read(view.table, view.schema) for view in VIEWS]
+    tables = read_views(store)
     tables.append(expiring.read_arrivals(store.spark, store.table_dir(ARRIVALS)))
     if day is not None:
         tables = [table.where(F.col("day") == F.lit(day)) for table in tables]
@@ -108,7 +108,7 @@ def serve_request(
 
 def served_metrics(store: TableStore, limit: int = DEFAULT_ITEM_LIMIT) -> DataFrame:
     """All three metrics of every day in the store, as (metric, day, label, value)."""
-    revenue, items, hours = (store.read(view.table, view.schema) for view in VIEWS)
+    revenue, items, hours = read_views(store)
     counters = live_counters(store)
 
     def rows(metric: str, served: DataFrame, label: str, value: str) -> DataFrame:

@@ -24,6 +24,7 @@ from ordertally.session import materialize, new_work_dir, work_root
 from ordertally.sources.archive import scan_archive
 from ordertally.sources.store import TableStore
 from ordertally.sources.tables import read_table
+from ordertally.sources.view_runs import begin_run, finish_run, last_run, unfinished
 
 DEFAULT_DAY = dt.date(2024, 3, 20)
 
@@ -221,7 +222,9 @@ def compact_view(store: TableStore, spec: ViewSpec) -> DataFrame:
     """Rewrite ``spec``'s table to its current rows as a new generation; return it read back."""
 
     def current(rows: DataFrame) -> DataFrame:
-        kept = versions.latest_version(rows, spec.keys).select(*spec.schema.fieldNames())
+        # Versions of a run that is still publishing replace nothing yet.
+        hidden = unfinished(store)
+        kept = versions.latest_version(rows.where(~hidden), spec.keys).select(*spec.schema.fieldNames()).unionByName(rows.where(hidden))
         # Views stay small at any scale (days x catalogue), so they are stored as
         # a few files clustered by day; Parquet statistics then skip other days.
         return kept.repartitionByRange("day").sortWithinPartitions(*spec.keys)
@@ -274,6 +277,7 @@ def recompute_into(store: TableStore, lines: DataFrame) -> DataFrame:
     The archive is decoded once; one grouping-sets aggregation yields the
     three views plus the line count, and that small result is written once
     to the working folder so the three publishes do not read the archive again.
+    Readers see all three views of the run or none.
     """
     spark = lines.sparkSession
     work_root(spark)
@@ -304,8 +308,11 @@ def recompute_into(store: TableStore, lines: DataFrame) -> DataFrame:
     fresh = {"revenue_view": revenue, "item_view": items, "hour_view": hours}
     stored = [store.read(v.table, v.schema) for v in VIEWS]
     updated_at, run_id = next_version(spark, stored)
+    run_id = max(run_id, last_run(store) + 1)
+    begin_run(store, run_id)
     for spec in VIEWS:
         publish_view(store, spec, fresh[spec.table], updated_at, run_id)
+    finish_run(store, run_id)
     counts = [("archive_lines", int(n_lines))]
     for spec in VIEWS:
         counts.append((spec.table, compact_view(store, spec).count()))
