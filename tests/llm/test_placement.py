@@ -78,3 +78,13 @@ def test_neighbours_against_brute_force(spark):
         recall.append(len(set(part.vec_id) & set(np.argsort(-scores)[:20])) / 20)
     assert len(recall) == 150 and np.mean(recall) > 0.95
     assert nearest_neighbours(table.limit(0), F.col("id") % 20 == 0).collect() == []
+
+
+def test_neighbours_of_vectors_of_any_magnitude(spark):
+    vectors = np.random.default_rng(1).normal(size=(800, 8)) * 10.0 ** (np.arange(800) % 3 * 7)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("id") % 20 == 0).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(40), np.arange(0, 800, 20)] = -np.inf
+    best = {(20 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:20]}
+    assert len(best.intersection(zip(got.query_id, got.vec_id))) > 0.95 * len(best)
