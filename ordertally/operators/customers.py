@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.session import materialize
+
 #: Days whose average is the level of a forecast: two of every weekday.
 LEVEL_DAYS = 14
 FORECAST_DAYS = 7
 #: Units that hold a weekday's factor near 1 while few units are known.
 STEADY_UNITS = 1000.0
+#: Items of one block, whose pairs with another block fit a matrix of 32 MB; small catalogues still give work to many tasks.
+BLOCK_ITEMS = 2048
+LEAST_BLOCKS = 8
+MOST_TASKS = 2000
+ROWS_AT_ONCE = 256
 
 
 def monday(day: Column) -> Column:
@@ -38,27 +50,91 @@ def user_retention_by_week(orders: DataFrame) -> DataFrame:
 def items_bought_together(orders: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items found most often in the same baskets as each item.
 
-    A basket is what one user ordered on one event day. Every pair is counted
-    once, smaller item first, and turned round after the count.
+    A basket is what one user ordered on one event day. Items are dealt to blocks,
+    and each task counts the pairs between two blocks in a matrix of fixed size.
+    So a basket of any size is sent as its items, once for each pair of its blocks,
+    and never as all of its pairs.
     """
-    baskets = orders.where("user_id is not null").select("user_id", "day", "item_id").distinct()
-    others = baskets.withColumnRenamed("item_id", "companion_id")
-    pairs = (
-        baskets.join(others, ["user_id", "day"])
-        .where("item_id < companion_id")
-        .groupBy("item_id", "companion_id")
-        .agg(F.count(F.lit(1)).alias("baskets"))
+    bought = materialize(orders.where("user_id is not null").select("user_id", "day", "item_id").distinct(), "baskets")
+    names = bought.select("item_id").distinct()
+    blocks = max(LEAST_BLOCKS, math.ceil(names.count() / BLOCK_ITEMS))
+    block = Window.partitionBy("block")
+    items = materialize(
+        names.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")).select(
+            "item_id",
+            "block",
+            (F.row_number().over(block.orderBy("item_id")) - 1).alias("place"),
+            F.count(F.lit(1)).over(block).cast("int").alias("size"),
+        ),
+        "basket-items",
     )
-    both_ways = pairs.select(
-        F.inline(
-            F.array(
-                F.struct("item_id", "companion_id", "baskets"),
-                F.struct(F.col("companion_id").alias("item_id"), F.col("item_id").alias("companion_id"), "baskets"),
-            )
-        )
+    baskets = (
+        bought.join(items, "item_id")
+        .repartition("user_id", "day")
+        .groupBy("user_id", "day", "block", "size")
+        .agg(F.collect_list("place").alias("places"))
+        .groupBy("user_id", "day")
+        .agg(F.collect_list(F.struct("block", "size", "places")).alias("parts"))
+        .where("size(parts) > 1 or size(parts[0].places) > 1")
+    )
+    meetings = baskets.select("parts", F.explode("parts").alias("a")).select(
+        "a", F.explode(F.filter("parts", lambda part: part["block"] >= F.col("a.block"))).alias("b")
     )
+    best = (
+        meetings.select("a.*", *[F.col(f"b.{c}").alias(f"other_{c}") for c in ("block", "size", "places")])
+        .repartition(min(blocks * (blocks + 1) // 2, MOST_TASKS), "block", "other_block")
+        .groupBy("block", "other_block")
+        .applyInArrow(_best_between_blocks(k), "block int, place int, other_block int, other_place int, baskets long")
+    )
+    companions = items.select(F.col("block").alias("other_block"), F.col("place").alias("other_place"), F.col("item_id").alias("companion_id"))
     best_first = Window.partitionBy("item_id").orderBy(F.desc("baskets"), "companion_id")
-    return both_ways.withColumn("rank", F.row_number().over(best_first).cast("int")).where(F.col("rank") <= k)
+    return (
+        best.join(items, ["block", "place"])
+        .join(companions, ["other_block", "other_place"])
+        .select("item_id", "companion_id", "baskets", F.row_number().over(best_first).cast("int").alias("rank"))
+        .where(F.col("rank") <= k)
+    )
+
+
+def _best_between_blocks(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that counts the pairs between two blocks and gives each item's ``k`` most frequent companions in the other."""
+
+    def parts(column: pa.ListArray) -> Iterator[np.ndarray]:
+        ends, places = column.offsets.to_numpy() - column.offsets[0].as_py(), column.flatten().to_numpy()
+        return (places[start:end] for start, end in pairwise(ends))
+
+    def best(counts: np.ndarray, block: int, other: int) -> Iterator[pa.RecordBatch]:
+        size = counts.shape[1]
+        for first in range(0, len(counts), ROWS_AT_ONCE):
+            rows = counts[first : first + ROWS_AT_ONCE]
+            # Places follow the order of item ids, which decides between equal counts.
+            order = np.arange(size) - rows * size
+            found = np.argpartition(order, min(k, size) - 1, axis=1)[:, :k]
+            row, place = np.repeat(np.arange(len(rows)), found.shape[1]), found.ravel()
+            together = rows[row, place] > 0
+            row, place = row[together], place[together]
+            columns = np.full(len(row), block), row + first, np.full(len(row), other), place, rows[row, place]
+            types = [pa.int32()] * 4 + [pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types, strict=True)],
+                names=["block", "place", "other_block", "other_place", "baskets"],
+            )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = None
+        for batch in batches:
+            if counts is None:
+                block, size, other, other_size = (batch[c][0].as_py() for c in ("block", "size", "other_block", "other_size"))
+                counts = np.zeros((size, other_size), np.int64)
+            for mine, others in zip(parts(batch["places"]), parts(batch["other_places"]), strict=True):
+                counts[mine[:, None], others] += 1
+        if block == other:
+            np.fill_diagonal(counts, 0)
+        else:
+            yield from best(counts.T, other, block)
+        yield from best(counts, block, other)
+
+    return count
 
 
 def forecast_item_demand(daily: DataFrame, from_day: dt.date) -> DataFrame:

@@ -1,6 +1,8 @@
 """Retention, companions and demand against reference SQL and small cases."""
 
 import datetime as dt
+from collections import Counter
+from itertools import permutations
 
 from ordertally.operators import customers as ops
 from ordertally.plans import customers
@@ -38,3 +40,19 @@ def test_forecast_is_as_good_as_the_plain_average(spark, sf001):
         ours += abs(r["forecast"] - actual)
         plain += abs(average - actual)
     assert 0 < ours <= 1.1 * plain
+
+
+def test_large_baskets_are_not_joined_with_themselves(spark, monkeypatch):
+    monkeypatch.setattr(ops, "BLOCK_ITEMS", 5)  # so that a few items make many blocks
+    day = dt.date(2024, 3, 18)
+    baskets = {f"u-{u}": {f"i-{i}" for i in range(90) if (i * i + u) % (u + 1) < 2} for u in range(12)}
+    rows = [(user, day, item) for user, items in baskets.items() for item in items] + [(None, day, "i-1"), (None, day, "i-2")]
+    together = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
+    expected = set()
+    for item in {i for i, _ in together}:
+        best = sorted((-n, other) for (i, other), n in together.items() if i == item)[:4]
+        expected |= {(item, other, -n, rank) for rank, (n, other) in enumerate(best, 1)}
+    found = ops.items_bought_together(spark.createDataFrame(rows * 2, "user_id string, day date, item_id string"), 4)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("user_id" in line for line in joins)
+    assert {tuple(r) for r in found.collect()} == expected
