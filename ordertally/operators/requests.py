@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.clock import whole_seconds
 from ordertally.operators.counters import live_at
+from ordertally.operators.leaders import leading_items_at
 from ordertally.operators.serving import (
     orders_per_hour_all_days,
     ranked_items_every_day,
@@ -29,7 +30,6 @@ from ordertally.schema import (
     COUNTER_TTL_SECONDS,
     DEFAULT_ITEM_LIMIT,
     HOURS,
-    ITEMS,
     KNOWN_CATEGORIES,
     METRIC_ORDERS_PER_HOUR,
     METRIC_REVENUE,
@@ -169,7 +169,8 @@ def answer_requests_at(
     by its second, and live counters that had not ended. ``arrivals`` are the
     increments of the expiring counters. Versions published and messages that
     arrive later change no answer. No request is for a metric outside ``metrics``,
-    so the views of others aren't read.
+    so the views of others aren't read. Of the items, only those that can be in an
+    answer are listed for its moment, however many the catalogue has.
     """
     checked = validate_requests(requests, keep=("requested_at",))
     ok = checked.where("status = 'ok'").select(
@@ -186,10 +187,10 @@ def answer_requests_at(
         current = versions_at(view, spec, asked.where(metric == name).select(*moment))
         return current.select(F.lit(name).alias("metric"), *moment, label.alias("label"), F.col(spec.measures[0]).cast("double").alias("value"))
 
-    live = live_at(arrivals, asked.select(named(COUNTERS).alias("metric"), *moment), ttl_seconds)
+    # These have few keys, so that all of them can be listed for every moment.
+    live = live_at(arrivals, asked.where(metric != METRIC_TOP_ITEMS).select(named(COUNTERS).alias("metric"), *moment), ttl_seconds)
     live_label = (
         F.when((metric == COUNTER_REVENUE) & key.isin(list(known)), key)
-        .when(metric == COUNTER_QUANTITY, key)
         .when((metric == COUNTER_ORDERS) & key.rlike("^([01][0-9]|2[0-3])$"), F.concat(key, F.lit(":00")))
     )
     always = (
@@ -201,11 +202,14 @@ def answer_requests_at(
     ).unionByName(asked.select("metric", *moment, F.explode(always).alias("label"), F.lit(0.0).alias("value")))
     for name, view, spec, label in (
         (METRIC_REVENUE, revenue_view, REVENUE, F.col("category")),
-        (METRIC_TOP_ITEMS, item_view, ITEMS, F.col("item_id")),
         (METRIC_ORDERS_PER_HOUR, hour_view, HOURS, F.when(F.col("hour").between(0, 23), F.format_string("%02d:00", "hour"))),
     ):
         if name in metrics:
             layers = layers.unionByName(batch_rows(view, spec, name, label))
+    if METRIC_TOP_ITEMS in metrics:
+        deepest = ok.where(metric == METRIC_TOP_ITEMS).groupBy(*moment).agg(F.max("item_limit_value").alias("deepest"))
+        leaders = leading_items_at(item_view, arrivals, deepest, ttl_seconds)
+        layers = layers.unionByName(leaders.withColumn("metric", F.lit(METRIC_TOP_ITEMS)))
     answers = layers.where("label is not null").groupBy("metric", *moment, "label").agg(F.sum("value").alias("value"))
     by_value = F.when(F.col("metric") == METRIC_TOP_ITEMS, -F.col("value")).otherwise(0.0)
     order = Window.partitionBy("metric", *moment).orderBy(by_value, "label")
