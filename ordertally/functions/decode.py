@@ -117,8 +117,9 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...], oth
     strings are JSON-unescaped and otherwise verbatim.
     """
     other = ["other"] if others else []
-    fields = parse_objects(df, text, keep).select(
-        *keep,
+    # One more generator, as in parse_objects: without it, a filter on the reason
+    # would look up every field again, once for each of its uses.
+    found = F.struct(
         "_is_object",
         F.try_variant_get(F.col(_V), "$[0].order_id", "string").alias("order_id"),
         F.try_variant_get(F.col(_V), "$[0].user_id", "string").alias("user_id"),
@@ -129,6 +130,7 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...], oth
         _typed("$[0].event_time", "STRING", "string").alias("event_time"),
         *[_other_fields().alias(c) for c in other],
     )
+    fields = parse_objects(df, text, keep).select(*keep, F.inline(F.array(found)))
     with_time = fields.select(
         "*",
         event_day(F.col("event_time")).alias("day"),

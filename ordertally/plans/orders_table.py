@@ -76,7 +76,11 @@ def update_orders_table(store: TableStore, archive: DataFrame, commits: DataFram
     files = store.spark.read.schema(FILES).parquet(f"{store.table_dir(TABLE)}/{new[1]}")
     first = files.agg(F.min(F.struct("dt", "hour")).alias("first")).first().first
     if first is not None:
-        folders += [new, _add(store, "archived", archived_orders(archive.where(_since(first)), files, others=True))]
+        lines = archive.where(_since(first))
+        if folders:
+            # New files lie side by side in the archive, where few tasks would read and decode them all.
+            lines = lines.repartition("dt", "hour", "file")
+        folders += [new, _add(store, "archived", archived_orders(lines, files, others=True))]
     _switch(store, [*folders, _add(store, "waiting", waiting_orders(topic, commits, others=True))])
 
 

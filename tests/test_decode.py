@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from ordertally.functions.decode import decode_messages
+from ordertally.functions.decode import decode_messages, decode_text
 from ordertally.operators.counters import counter_deltas
 
 BASE = '"order_id": "o-1", "user_id": "u-1", "item_id": "i-1", "category": "meal", '
@@ -69,3 +69,10 @@ def test_counter_deltas_count_null_ids(spark):
     assert deltas[(2, "quantity")] == ("i-7:combo", 0)
     assert deltas[(0, "revenue")] == ("meal", 15000)
     assert len(deltas) == 3 * 4
+
+
+def test_filters_on_the_reason_look_up_no_field_again(spark):
+    texts = spark.range(2).selectExpr("concat('{\"quantity\": ', id, '}') as line")
+    usable = decode_text(texts, "line", [], others=True).where("reason is null")
+    filters = [line for line in usable._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("variant" in line for line in filters)
